@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barkeep.operators import entities, fetch_reports, keys, questions, records, reports
+from barkeep.plans import load, maintenance
+from barkeep.session import new_work_dir
 from barkeep.sources import responses as resp
 from barkeep.sources.tables import Store, read_feed, read_responses
 
@@ -248,3 +250,88 @@ def recipes_from_pantry(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     s = _store(spark, folder)
     return reports.approx_distinct_ingredients(s.drinks, s.measurements, s.ingredients)
+
+
+# Loads and table maintenance (these write under the session's checkpoint dir)
+
+
+def load_drink_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed feed into the three tables, write rejects and the report's answers."""
+    root = new_work_dir(spark, "load")
+    load.run_load(spark, read_feed(spark, folder), root)
+    load.write_answers(spark, root)
+    return load.load_counts(spark, root)
+
+
+def load_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw responses to the three tables, registered in a catalog database of this run."""
+    root = new_work_dir(spark, "responses-load")
+    database = "barkeep_" + root.rsplit("-", 1)[-1]
+    counts = load.load_from_responses(spark, read_responses(spark, folder), root, database=database)
+    load.write_answers(spark, root)
+    return counts
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """A load stopped after its drinks write, then resumed on the same input."""
+    root = new_work_dir(spark, "resumed-load")
+    feed = read_feed(spark, folder)
+    load.run_load(spark, feed, root, steps=["records", "rejects", "drinks"])
+    load.run_load(spark, feed, root, resume=True)
+    return load.load_counts(spark, root)
+
+
+def append_feed_to_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the landed feed to a copy of the stored load; report the appended drinks."""
+    root = new_work_dir(spark, "store")
+    stored = _store(spark, folder)
+    stored.drinks.write.parquet(f"{root}/drinks")
+    stored.ingredients.write.parquet(f"{root}/ingredients")
+    stored.measurements.write.parquet(f"{root}/measurements")
+    store = Store(
+        spark.read.parquet(f"{root}/drinks"),
+        spark.read.parquet(f"{root}/ingredients"),
+        spark.read.parquet(f"{root}/measurements"),
+    )
+    appended = maintenance.append_feed(read_feed(spark, folder), store)
+    staged = new_work_dir(spark, "append-staging")
+    appended.drinks.write.parquet(f"{staged}/drinks")
+    appended.ingredients.write.parquet(f"{staged}/ingredients")
+    appended.measurements.write.parquet(f"{staged}/measurements")
+    appended.rejected.write.parquet(f"{staged}/rejected")
+    landed = maintenance.Appended(
+        *(spark.read.parquet(f"{staged}/{t}") for t in ["drinks", "ingredients", "measurements", "rejected"])
+    )
+    maintenance.write_appended(landed, root)
+    return maintenance.append_report(landed)
+
+
+def upsert_drinks_by_modified(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into the stored drinks by modification date; write the merged table."""
+    root = new_work_dir(spark, "upsert")
+    merged = maintenance.upsert_drinks(read_feed(spark, folder), _store(spark, folder).drinks)
+    merged.write.parquet(f"{root}/drinks")
+    return spark.read.parquet(f"{root}/drinks")
+
+
+def feed_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.feed_change_report(read_feed(spark, folder), _store(spark, folder).drinks)
+
+
+def validate_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine failing feed records with their problems; pass the rest on."""
+    root = new_work_dir(spark, "validation")
+    checked = records.validate_records(read_feed(spark, folder))
+    checked.write.parquet(f"{root}/checked")
+    bad, good = records.quarantine(spark.read.parquet(f"{root}/checked"))
+    bad.write.parquet(f"{root}/quarantine")
+    good.write.parquet(f"{root}/passed")
+    return spark.read.parquet(f"{root}/quarantine").select("source_seq", "source_pos", "idDrink", "problems")
+
+
+def export_recipe_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every stored drink as a nested JSON document, partitioned by category."""
+    s = _store(spark, folder)
+    docs = reports.recipe_documents(s.drinks, s.measurements, s.ingredients)
+    reports.write_recipe_documents(docs, new_work_dir(spark, "documents"))
+    return docs
