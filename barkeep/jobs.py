@@ -9,8 +9,10 @@ output under the session's checkpoint dir and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barkeep.operators import entities, fetch_reports, keys, questions, records, reports
+from barkeep.functions.text import fold_name
+from barkeep.operators import baskets, entities, fetch_reports, keys, learn, questions, records, reports, similarity
 from barkeep.plans import load, maintenance
 from barkeep.session import new_work_dir
 from barkeep.sources import responses as resp
@@ -335,3 +337,79 @@ def export_recipe_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = reports.recipe_documents(s.drinks, s.measurements, s.ingredients)
     reports.write_recipe_documents(docs, new_work_dir(spark, "documents"))
     return docs
+
+
+# Basket analytics and models over the stored drinks
+
+
+def _baskets(spark: SparkSession, folder: str) -> DataFrame:
+    s = _store(spark, folder)
+    return baskets.baskets(s.drinks, s.measurements, s.ingredients)
+
+
+def ingredient_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(_baskets(spark, folder).checkpoint())
+
+
+def ingredient_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.association_rules(_baskets(spark, folder).checkpoint())
+
+
+def ingredient_components(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.connected_components(_baskets(spark, folder).checkpoint())
+
+
+def ingredient_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.ingredient_rank(_baskets(spark, folder).checkpoint())
+
+
+def similar_recipes_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_exact(_baskets(spark, folder))
+
+
+def similar_recipes_minhash(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_minhash(_baskets(spark, folder))
+
+
+def _new_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept feed records whose id is not stored yet."""
+    kept = records.kept_records(read_feed(spark, folder))
+    return kept.join(_store(spark, folder).drinks.select("drink_id"), "drink_id", "left_anti").checkpoint()
+
+
+def alcoholic_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on labelled stored drinks, save the model, label new feed records."""
+    s = _store(spark, folder)
+    stored = baskets.baskets(s.drinks, s.measurements, s.ingredients)
+    train = learn.alcohol_training_set(stored, s.drinks).checkpoint()
+    model = learn.alcohol_classifier(train, model_path=new_work_dir(spark, "models") + "/alcohol")
+    new = _new_feed_records(spark, folder)
+    scored = learn.with_empty_items(new.select("drink_id"), learn.feed_baskets(new))
+    return model.predict(scored).select("drink_id", "predicted")
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a category model on stored drinks, save it, predict the category of new feed records."""
+    s = _store(spark, folder)
+    stored = baskets.baskets(s.drinks, s.measurements, s.ingredients)
+    drinks = learn.with_empty_items(
+        s.drinks.select("drink_id", "category", "glass", "instructions"), stored
+    )
+    train = drinks.select(
+        fold_name("category").alias("label_text"),
+        learn.category_tokens("items", "glass", "instructions").alias("tokens"),
+    ).where(F.col("label_text").isNotNull() & (F.col("label_text") != "")).checkpoint()
+    model = learn.category_classifier(train, model_path=new_work_dir(spark, "models") + "/category")
+    new = _new_feed_records(spark, folder)
+    scored = learn.with_empty_items(new.select("drink_id", "strGlass", "strInstructions"), learn.feed_baskets(new))
+    scored = scored.withColumn("tokens", learn.category_tokens("items", "strGlass", "strInstructions"))
+    return learn.predict_labels(model, scored).select("drink_id", "predicted")
+
+
+def recipe_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster stored drinks by ingredient profile; each drink with its cluster and cluster size."""
+    clustered = learn.recipe_clusters(
+        _baskets(spark, folder).checkpoint(), model_path=new_work_dir(spark, "models") + "/clusters"
+    )
+    sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(sizes, "cluster").select("drink_id", "cluster", "cluster_size", "items")
