@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from barkeep.functions.text import fold_name
 from barkeep.operators import baskets, entities, fetch_reports, keys, learn, questions, records, reports, similarity
 from barkeep.plans import load, maintenance
+from barkeep.schema import FEED_RESPONSES, RECIPE_FEED
 from barkeep.session import new_work_dir
 from barkeep.sources import responses as resp
 from barkeep.sources.tables import Store, read_feed, read_responses
+from barkeep.streaming import feed_streams
 
 
 def _store(spark: SparkSession, folder: str) -> Store:
@@ -413,3 +415,35 @@ def recipe_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clustered.join(sizes, "cluster").select("drink_id", "cluster", "cluster_size", "items")
+
+
+# Streaming jobs: the table's file is streamed from its folder; output lands under the checkpoint dir
+
+
+def stream_ingredient_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-ingredient-counts")
+    feed = feed_streams.read_stream(spark, folder, RECIPE_FEED, "recipe_feed.parquet")
+    feed_streams.wait(feed_streams.start_ingredient_counts(feed, root))
+    return feed_streams.ingredient_counts(spark, root)
+
+
+def stream_hourly_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-hourly-counts")
+    feed = feed_streams.read_stream(spark, folder, RECIPE_FEED, "recipe_feed.parquet")
+    feed_streams.wait(feed_streams.start_hourly_counts(feed, root))
+    return feed_streams.hourly_counts(spark, root)
+
+
+def stream_measure_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-measures")
+    feed = feed_streams.read_stream(spark, folder, RECIPE_FEED, "recipe_feed.parquet")
+    feed_streams.wait(feed_streams.start_measure_conversion(feed, root))
+    return spark.read.parquet(f"{root}/rows")
+
+
+def stream_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-drinks")
+    responses = feed_streams.read_stream(spark, folder, FEED_RESPONSES, "feed_responses.parquet")
+    for query in feed_streams.start_drinks_load(responses, root):
+        feed_streams.wait(query)
+    return feed_streams.drinks_table(spark, root)
