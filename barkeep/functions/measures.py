@@ -128,6 +128,21 @@ def with_conversion(df, measure: str, out: str = "measurement", unit_out: str |
     return res.drop(tmp)
 
 
+def with_conversion_by_text(df, measure: str, out: str = "measurement", unit_out: str | None = None,
+                            grams_out: str | None = None):
+    """Like :func:`with_conversion`, but each distinct text is converted once.
+
+    Measure texts repeat heavily, so the distinct texts are a small table: it
+    is aggregated map-side, converted, and joined back (adaptive execution
+    broadcasts it once its size is known). This replaces a per-row parse of
+    every slot by one hash lookup per row.
+    """
+    texts = df.select(F.col(measure).alias("__text")).distinct()
+    converted = with_conversion(texts, "__text", out, unit_out=unit_out, grams_out=grams_out)
+    joined = df.join(converted, df[measure].eqNullSafe(converted["__text"]), "left")
+    return joined.drop("__text")
+
+
 def convert_measure(measure) -> Column:
     """The converted text of a measure as one column expression."""
     parts = measure_parts(measure)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.functions.measures import with_conversion
+from barkeep.functions.measures import with_conversion, with_conversion_by_text
 from barkeep.functions.text import fold_name, is_blank, split_tags, strip_ws
 from barkeep.operators.questions import joined_lines
 from barkeep.schema import DEFAULT_SPEC, FeedSpec
@@ -186,8 +186,15 @@ def converted_lines(lines: DataFrame) -> DataFrame:
     return with_conversion(lines, "original_measurement", "__converted", unit_out="__unit", grams_out="__grams")
 
 
+def converted_lines_by_text(lines: DataFrame) -> DataFrame:
+    """:func:`converted_lines` for many lines: each distinct text is converted once."""
+    return with_conversion_by_text(
+        lines, "original_measurement", "__converted", unit_out="__unit", grams_out="__grams"
+    )
+
+
 def grams_per_ingredient(drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame) -> DataFrame:
-    lines = converted_lines(known_lines(drinks, measurements)).where(F.col("__grams").isNotNull())
+    lines = converted_lines_by_text(known_lines(drinks, measurements)).where(F.col("__grams").isNotNull())
     stats = lines.groupBy("ingredient_id").agg(
         F.count(F.lit(1)).alias("n_converted"),
         F.sum("__grams").alias("total_grams"),
@@ -206,7 +213,7 @@ def grams_quantiles(drinks: DataFrame, measurements: DataFrame, accuracy: int =
     ``percentile_approx`` keeps a bounded sketch per group and returns values
     that occur in the data, with rank error about ``n / accuracy``.
     """
-    lines = converted_lines(known_lines(drinks, measurements)).where(F.col("__grams").isNotNull())
+    lines = converted_lines_by_text(known_lines(drinks, measurements)).where(F.col("__grams").isNotNull())
     q = F.percentile_approx("__grams", [0.5, 0.9], accuracy)
     return lines.groupBy("ingredient_id").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "ingredient_id", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")
@@ -214,7 +221,7 @@ def grams_quantiles(drinks: DataFrame, measurements: DataFrame, accuracy: int =
 
 
 def recipe_total_grams(drinks: DataFrame, measurements: DataFrame) -> DataFrame:
-    lines = converted_lines(measurements.where(F.col("original_measurement").isNotNull()))
+    lines = converted_lines_by_text(measurements.where(F.col("original_measurement").isNotNull()))
     per_drink = lines.groupBy("drink_id").agg(
         F.count(F.col("__grams")).alias("__conv"),
         F.count(F.when(F.col("__grams").isNull(), F.lit(1))).alias("__unconv"),

@@ -9,10 +9,11 @@ Steps run in a fixed order and each writes one folder under ``root``:
 ``measurements``  the bridge table, dense ids in record then slot order
 
 Every write replaces the folder, and ids are a deterministic function of the
-input, so running a step twice gives the same rows and ids. A small marker
-per step records that it finished for a given input; a resumed run skips the
-finished steps and redoes the rest, which leaves the same tables as one
-uninterrupted run.
+input, so running a step twice gives the same rows and ids. A step counts as
+finished when its folder holds Spark's ``_SUCCESS`` commit file (an overwrite
+clears the folder first, so a crash mid-write leaves none) and its marker
+names the same input. A resumed run redoes the first unfinished step and
+everything after it, which leaves the same tables as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -44,18 +45,27 @@ def _write_marker(spark: SparkSession, root: str, step: str, fingerprint: str, s
     marker.coalesce(1).write.mode("overwrite").json(_marker_path(root, step))
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a ``_SUCCESS`` file (resolved by listing; no job runs)."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def finished_steps(spark: SparkSession, root: str, fingerprint: str) -> set[str]:
-    """Steps whose marker says they finished for this input."""
+    """Leading steps that committed their output for this input."""
     done = set()
     for step in STEPS:
-        try:
-            rows = spark.read.schema("step string, fingerprint string, state string").json(
-                _marker_path(root, step)
-            ).collect()
-        except AnalysisException:
-            continue
-        if any(r.state == "done" and r.fingerprint == fingerprint for r in rows):
-            done.add(step)
+        if not _committed(spark, f"{root}/{step}") or not _committed(spark, _marker_path(root, step)):
+            break
+        rows = spark.read.schema("step string, fingerprint string, state string").json(
+            _marker_path(root, step)
+        ).collect()
+        if not any(r.state == "done" and r.fingerprint == fingerprint for r in rows):
+            break
+        done.add(step)
     return done
 
 
@@ -89,16 +99,14 @@ def run_load(
 ) -> None:
     """Run the load steps (all by default) into ``root``.
 
-    With ``resume`` the steps already finished for this input are skipped.
-    A step is marked 'started' before it writes and 'done' after, so a crash
-    in the middle of a write is never mistaken for a finished step.
+    With ``resume`` the leading steps already finished for this input are
+    skipped; the first unfinished step and all later ones run again.
     """
     fingerprint = input_fingerprint(feed)
     done = finished_steps(spark, root, fingerprint) if resume else set()
     for step in steps or STEPS:
         if step in done:
             continue
-        _write_marker(spark, root, step, fingerprint, "started")
         _build_step(spark, step, feed, root, spec).write.mode("overwrite").parquet(f"{root}/{step}")
         _write_marker(spark, root, step, fingerprint, "done")
 
