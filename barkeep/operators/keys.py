@@ -6,8 +6,10 @@ stable under recomputation. Instead rows are cut into buckets by values that
 are a prefix of the order (for a feed: request time, request and position
 block). Each bucket is small and contiguous in the order, so ids are the
 prefix sum of the bucket counts before it plus a ``row_number`` inside it. The
-bucket table has one row per bucket, a small fraction of the data. The result
-is deterministic, so a retried task or a rerun gives the same ids.
+bucket table has one row per bucket, a small fraction of the data, but on a
+large feed still far too many rows for one task; its prefix sum is itself
+computed in parallel (see ``_bucket_offsets``). The result is deterministic,
+so a retried task or a rerun gives the same ids.
 """
 
 from __future__ import annotations
@@ -47,8 +49,7 @@ def ordered_ids(
     names = [f"__b{i}" for i in range(len(bucket))]
     keyed = df.select("*", *[(F.col(b) if isinstance(b, str) else b).alias(n) for b, n in zip(bucket, names)])
     counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*names, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    offsets = _bucket_offsets(counts, names)
     within = Window.partitionBy(*names).orderBy(*order)
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = keyed.join(offsets, names).withColumn(
@@ -57,6 +58,32 @@ def ordered_ids(
     return numbered.drop(*names, "__off")
 
 
+def _bucket_offsets(counts: DataFrame, names: list[str]) -> DataFrame:
+    """Exclusive prefix sum of ``__n`` over the buckets ``names``, in parallel.
+
+    The bucket table is cut into contiguous key ranges (``repartitionByRange``)
+    and reliably checkpointed together with its range number, so the ranges
+    stay the same if a later stage is recomputed after a lost executor. Each
+    range is summed, the per-range totals (one row per range, as many as the
+    shuffle partitions) get their own prefix sum, and a running sum inside each
+    range adds the rest. No step holds more than one range in a task.
+    """
+    spark = counts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        counts.repartitionByRange(parts, *names)
+        .withColumn("__r", F.spark_partition_id())
+        .checkpoint()
+    )
+    totals = ranged.groupBy("__r").agg(F.sum("__n").alias("__rn"))
+    earlier = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    range_off = totals.select("__r", F.coalesce(F.sum("__rn").over(earlier), F.lit(0)).alias("__roff"))
+    inside = Window.partitionBy("__r").orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(F.broadcast(range_off), "__r").select(
+        *names, (F.col("__roff") + F.coalesce(F.sum("__n").over(inside), F.lit(0))).alias("__off")
+    )
+
+
 def feed_buckets(block: int = DEFAULT_BLOCK) -> list[Column]:
     """Bucket expressions for feed order (fetched_at, source_seq, source_pos)."""
     return [F.col("fetched_at"), F.col("source_seq"), F.floor(F.col("source_pos") / block)]
