@@ -12,11 +12,16 @@ Neither method joins drinks on every shared ingredient: a common ingredient
   sets become candidates when all ``rows`` hashes of some band agree, which is
   likely only for very similar sets. Candidates are verified exactly too, so
   every reported Jaccard is exact.
+
+Both methods first collapse drinks with the same set onto one representative
+(the smallest id), so a recipe copied many times does not fill one candidate
+group; its copies are paired with Jaccard 1 and expanded onto every pair found
+between representatives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EPS = 1e-9
@@ -26,6 +31,33 @@ def _sets(basket_df: DataFrame, min_size: int) -> DataFrame:
     return basket_df.where(F.size("items") >= min_size).select("drink_id", "items", F.size("items").alias("n"))
 
 
+def _collapse(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Representatives of the distinct sets, and ``(drink_id, rep)`` for every drink.
+
+    The representative is a grouped ``min`` (partially aggregated, so a very
+    common set is reduced before the shuffle); items arrays are sorted, so
+    equal sets are equal arrays.
+    """
+    reps = sets.groupBy("items", "n").agg(F.min("drink_id").alias("rep"))
+    members = sets.join(reps.select("items", "rep"), "items").select("drink_id", "rep")
+    return reps.select(F.col("rep").alias("drink_id"), "items", "n"), members
+
+
+def _expand(rep_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of drinks from pairs of representatives, plus copies of one set."""
+    ma = members.select(F.col("rep").alias("drink_a"), F.col("drink_id").alias("__x"))
+    mb = members.select(F.col("rep").alias("drink_b"), F.col("drink_id").alias("__y"))
+    across = rep_pairs.join(ma, "drink_a").join(mb, "drink_b").select(
+        F.least("__x", "__y").alias("drink_a"), F.greatest("__x", "__y").alias("drink_b"), "jaccard"
+    )
+    ca = members.select("rep", F.col("drink_id").alias("drink_a"))
+    cb = members.select("rep", F.col("drink_id").alias("drink_b"))
+    copies = ca.join(cb, "rep").where(F.col("drink_a") < F.col("drink_b")).select(
+        "drink_a", "drink_b", F.lit(1.0).alias("jaccard")
+    )
+    return across.unionByName(copies)
+
+
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     a = sets.select(F.col("drink_id").alias("drink_a"), F.col("items").alias("__ia"))
     b = sets.select(F.col("drink_id").alias("drink_b"), F.col("items").alias("__ib"))
@@ -37,27 +69,32 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFra
 
 
 def similar_exact(basket_df: DataFrame, threshold: float = 0.8, min_size: int = 3) -> DataFrame:
-    """All pairs ``drink_a < drink_b`` with exact Jaccard >= ``threshold``."""
-    sets = _sets(basket_df, min_size)
+    """All pairs ``drink_a < drink_b`` with exact Jaccard >= ``threshold``.
+
+    Names are ordered by ``(frequency, name)`` compared as a struct, a total
+    order that needs no global numbering.
+    """
+    sets, members = _collapse(_sets(basket_df, min_size))
     tokens = sets.select("drink_id", "n", F.explode("items").alias("token"))
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("__f"))
-    ranked = freq.select("token", F.row_number().over(Window.orderBy("__f", "token")).alias("__r"))
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(EPS)) + 1
     per_set = (
-        tokens.join(ranked, "token")
+        tokens.join(freq, "token")
         .groupBy("drink_id", "n")
-        .agg(F.array_sort(F.collect_list("__r")).alias("__ranks"))
+        .agg(F.array_sort(F.collect_list(F.struct("__f", "token"))).alias("__keys"))
     )
-    prefixes = per_set.select("drink_id", "n", F.explode(F.slice("__ranks", 1, prefix_len.cast("int"))).alias("__r"))
-    a = prefixes.select(F.col("drink_id").alias("drink_a"), F.col("n").alias("__na"), "__r")
-    b = prefixes.select(F.col("drink_id").alias("drink_b"), F.col("n").alias("__nb"), "__r")
+    prefixes = per_set.select(
+        "drink_id", "n", F.explode(F.slice("__keys", 1, prefix_len.cast("int"))).alias("__k")
+    ).select("drink_id", "n", F.col("__k.token").alias("__t"))
+    a = prefixes.select(F.col("drink_id").alias("drink_a"), F.col("n").alias("__na"), "__t")
+    b = prefixes.select(F.col("drink_id").alias("drink_b"), F.col("n").alias("__nb"), "__t")
     size_ok = (F.col("__nb") >= F.ceil(F.col("__na") * F.lit(threshold) - F.lit(EPS))) & (
         F.col("__na") >= F.ceil(F.col("__nb") * F.lit(threshold) - F.lit(EPS))
     )
     candidates = (
-        a.join(b, "__r").where((F.col("drink_a") < F.col("drink_b")) & size_ok).select("drink_a", "drink_b").distinct()
+        a.join(b, "__t").where((F.col("drink_a") < F.col("drink_b")) & size_ok).select("drink_a", "drink_b").distinct()
     )
-    return _verify(candidates, sets, threshold)
+    return _expand(_verify(candidates, sets, threshold), members)
 
 
 def minhash_signatures(sets: DataFrame, n_hashes: int, seed: int = 17) -> DataFrame:
@@ -77,7 +114,7 @@ def similar_minhash(
     With 8 bands of 4 rows a pair at Jaccard 0.8 is found with probability
     1 - (1 - 0.8**4)**8, about 0.985.
     """
-    sets = _sets(basket_df, min_size)
+    sets, members = _collapse(_sets(basket_df, min_size))
     signed = minhash_signatures(sets, bands * rows, seed)
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -89,4 +126,4 @@ def similar_minhash(
     candidates = (
         a.join(b, ["band", "bucket"]).where(F.col("drink_a") < F.col("drink_b")).select("drink_a", "drink_b").distinct()
     )
-    return _verify(candidates, sets, threshold)
+    return _expand(_verify(candidates, sets, threshold), members)
