@@ -276,12 +276,14 @@ def load_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
-def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
-    """A load stopped after its drinks write, then resumed on the same input."""
-    root = new_work_dir(spark, "resumed-load")
-    feed = read_feed(spark, folder)
-    load.run_load(spark, feed, root, steps=["records", "rejects", "drinks"])
-    load.run_load(spark, feed, root, resume=True)
+def finish_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Finish the load of ``folder``'s feed into ``root`` after a stop.
+
+    Steps already committed in ``root`` for the same input are kept; the first
+    unfinished step and every later one run again, so the tables equal those
+    of one uninterrupted run. Returns the load's counts row.
+    """
+    load.run_load(spark, read_feed(spark, folder), root, resume=True)
     return load.load_counts(spark, root)
 
 
