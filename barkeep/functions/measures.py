@@ -35,7 +35,7 @@ UNIT_GRAMS = [
     ("shot", 44),
 ]
 
-FRACTION_TOKEN = r"^[+-]?[0-9]+/[0-9]+$"
+FRACTION_TOKEN = r"^([+-]?[0-9]+)/([0-9]+)$"
 DECIMAL_TOKEN = r"^([+-]?)(?=[0-9]|\.[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 # Longest leading decimal number, as a lenient numeric cast reads it.
 LEADING_NUMBER = r"^[ \t\n\f\r\x0b]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
@@ -45,36 +45,58 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parse_token(t: Column) -> Column:
-    """One quantity token as ``struct(ok, n, d)``: an exact fraction n/d."""
-    is_frac = t.rlike(FRACTION_TOKEN)
-    frac_n = F.regexp_extract(t, r"^([+-]?[0-9]+)/", 1).try_cast("double")
-    frac_d = F.regexp_extract(t, r"/([0-9]+)$", 1).try_cast("double")
-    is_dec = t.rlike(DECIMAL_TOKEN)
-    sign = F.regexp_extract(t, DECIMAL_TOKEN, 1)
-    whole = F.regexp_extract(t, DECIMAL_TOKEN, 2)
-    frac_digits = F.regexp_extract(t, DECIMAL_TOKEN, 3)
-    exp_text = F.regexp_extract(t, DECIMAL_TOKEN, 4)
-    mantissa = F.concat(sign, whole, frac_digits).try_cast("double")
-    exponent = F.coalesce(F.nullif(exp_text, F.lit("")).try_cast("double"), F.lit(0.0)) - F.length(frac_digits)
-    dec_n = F.when(exponent >= 0, mantissa * F.pow(F.lit(10.0), exponent)).otherwise(mantissa)
-    dec_d = F.when(exponent >= 0, F.lit(1.0)).otherwise(F.pow(F.lit(10.0), -exponent))
-    frac_ok = is_frac & (frac_d != 0)
-    ok = frac_ok | (~is_frac & is_dec)
-    n = F.when(frac_ok, frac_n).when(ok, dec_n).otherwise(F.lit(0.0))
-    d = F.when(frac_ok, frac_d).when(ok, dec_d).otherwise(F.lit(1.0))
-    return F.struct(ok.alias("ok"), n.alias("n"), d.alias("d"))
-
-
-def measure_parts(measure) -> Column:
-    """Parse a measure into ``struct(unit_key, grams)``; both null unless it converts."""
-    m = _col(measure)
-    tokens = F.regexp_extract_all(m, F.lit(f"[^{WS}]+"), 0)
-    n_tok = F.size(tokens)
-    unit = F.lower(F.try_element_at(tokens, F.lit(-1)))
-    qty_tokens = F.slice(tokens, 1, F.greatest(n_tok - 1, F.lit(0)))
-    qty = F.aggregate(
-        F.transform(qty_tokens, _parse_token),
+def _quantity(qty_tokens: Column) -> Column:
+    """Exact sum of the quantity tokens as ``struct(ok, n, d)``.
+
+    Three passes over the tokens, so each regular expression runs once per
+    token: extract the text groups, read them as numbers, then make each token
+    an exact fraction ``n/d``. A fraction has a non-empty numerator group when
+    it matches; a decimal has a non-empty whole or fractional part.
+    """
+    groups = F.transform(
+        qty_tokens,
+        lambda t: F.struct(
+            F.regexp_extract(t, FRACTION_TOKEN, 1).alias("fn"),
+            F.regexp_extract(t, FRACTION_TOKEN, 2).alias("fd"),
+            F.regexp_extract(t, DECIMAL_TOKEN, 1).alias("sign"),
+            F.regexp_extract(t, DECIMAL_TOKEN, 2).alias("whole"),
+            F.regexp_extract(t, DECIMAL_TOKEN, 3).alias("frac"),
+            F.regexp_extract(t, DECIMAL_TOKEN, 4).alias("exp"),
+        ),
+    )
+    numbers = F.transform(
+        groups,
+        lambda g: F.struct(
+            (g["fn"] != "").alias("is_frac"),
+            g["fn"].try_cast("double").alias("fn"),
+            g["fd"].try_cast("double").alias("fd"),
+            ((g["whole"] != "") | (g["frac"] != "")).alias("is_dec"),
+            F.concat(g["sign"], g["whole"], g["frac"]).try_cast("double").alias("mantissa"),
+            (F.coalesce(F.nullif(g["exp"], F.lit("")).try_cast("double"), F.lit(0.0)) - F.length(g["frac"])).alias(
+                "exponent"
+            ),
+        ),
+    )
+
+    def fraction(x: Column) -> Column:
+        frac_ok = x["is_frac"] & (x["fd"] != 0)
+        dec_ok = ~x["is_frac"] & x["is_dec"]
+        scaled = x["exponent"] >= 0
+        n = (
+            F.when(frac_ok, x["fn"])
+            .when(dec_ok & scaled, x["mantissa"] * F.pow(F.lit(10.0), x["exponent"]))
+            .when(dec_ok, x["mantissa"])
+            .otherwise(F.lit(0.0))
+        )
+        d = (
+            F.when(frac_ok, x["fd"])
+            .when(dec_ok & ~scaled, F.pow(F.lit(10.0), -x["exponent"]))
+            .otherwise(F.lit(1.0))
+        )
+        return F.struct((frac_ok | dec_ok).alias("ok"), n.alias("n"), d.alias("d"))
+
+    return F.aggregate(
+        F.transform(numbers, fraction),
         F.struct(F.lit(True).alias("ok"), F.lit(0.0).alias("n"), F.lit(1.0).alias("d")),
         lambda acc, t: F.struct(
             (acc["ok"] & t["ok"]).alias("ok"),
@@ -82,21 +104,6 @@ def measure_parts(measure) -> Column:
             (acc["d"] * t["d"]).alias("d"),
         ),
     )
-    key = F.coalesce(*[F.when(unit.contains(k), F.lit(k)) for k, _ in UNIT_GRAMS])
-    factor = F.element_at(
-        F.create_map(*[x for k, f in UNIT_GRAMS for x in (F.lit(k), F.lit(float(f)))]), key
-    )
-    whole_keys = [k for k, f in UNIT_GRAMS if isinstance(f, int)]
-    grams = (
-        F.when(key.isin(whole_keys), F.try_divide(qty["n"] * factor, qty["d"]))
-        .otherwise(F.try_divide(qty["n"], qty["d"]) * factor)
-        + F.lit(0.0)
-    )
-    finite = ~F.isnan(grams) & (F.abs(grams) < F.lit(float("inf")))
-    converts = m.isNotNull() & (n_tok >= 2) & qty["ok"] & key.isNotNull() & finite
-    return F.when(
-        converts, F.struct(key.alias("unit_key"), grams.alias("grams"))
-    ).otherwise(F.struct(F.lit(None).cast("string").alias("unit_key"), F.lit(None).cast("double").alias("grams")))
 
 
 def format_grams(grams) -> Column:
@@ -109,23 +116,43 @@ def with_conversion(df, measure: str, out: str = "measurement", unit_out: str |
     """Add the converted text of column ``measure`` as ``out``.
 
     Optional outputs: the matching unit key and the printed gram value as a
-    double. The parse runs once per row in a helper column.
+    double. The parse is staged in helper columns (tokens, then unit and
+    quantity, then unit key, then grams); each is referenced several times
+    later, so the optimizer keeps them as separate projections and every step
+    is evaluated once per row.
     """
-    tmp = f"__{out}_parts"
-    res = df.withColumn(tmp, measure_parts(measure))
+    tok, unit, qty, key, raw, grams = (f"__{out}_{x}" for x in ("tok", "unit", "qty", "key", "raw", "grams"))
+    m = F.col(measure)
+    tokens = F.col(tok)
+    res = df.withColumn(tok, F.regexp_extract_all(m, F.lit(f"[^{WS}]+"), 0))
+    res = res.withColumns(
+        {
+            unit: F.lower(F.try_element_at(tokens, F.lit(-1))),
+            qty: _quantity(F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0)))),
+        }
+    )
+    res = res.withColumn(key, F.coalesce(*[F.when(F.col(unit).contains(k), F.lit(k)) for k, _ in UNIT_GRAMS]))
+    factor = F.element_at(F.create_map(*[x for k, f in UNIT_GRAMS for x in (F.lit(k), F.lit(float(f)))]), F.col(key))
+    whole_keys = [k for k, f in UNIT_GRAMS if isinstance(f, int)]
+    n, d = F.col(f"{qty}.n"), F.col(f"{qty}.d")
     res = res.withColumn(
-        out,
-        F.when(F.col(f"{tmp}.grams").isNotNull(), format_grams(F.col(f"{tmp}.grams"))).otherwise(F.col(measure)),
+        raw,
+        F.when(F.col(key).isin(whole_keys), F.try_divide(n * factor, d)).otherwise(F.try_divide(n, d) * factor)
+        + F.lit(0.0),
     )
+    g = F.col(raw)
+    finite = ~F.isnan(g) & (F.abs(g) < F.lit(float("inf")))
+    converts = m.isNotNull() & (F.size(tokens) >= 2) & F.col(f"{qty}.ok") & F.col(key).isNotNull() & finite
+    res = res.withColumn(grams, F.when(converts, g))
+    res = res.withColumn(out, F.when(F.col(grams).isNotNull(), format_grams(F.col(grams))).otherwise(m))
     if unit_out:
-        res = res.withColumn(unit_out, F.col(f"{tmp}.unit_key"))
+        res = res.withColumn(unit_out, F.when(F.col(grams).isNotNull(), F.col(key)))
     if grams_out:
         res = res.withColumn(
             grams_out,
-            F.when(F.col(f"{tmp}.grams").isNotNull(),
-                   F.call_function("format_number", F.col(f"{tmp}.grams"), F.lit("0.00")).cast("double")),
+            F.when(F.col(grams).isNotNull(), F.call_function("format_number", F.col(grams), F.lit("0.00")).cast("double")),
         )
-    return res.drop(tmp)
+    return res.drop(tok, unit, qty, key, raw, grams)
 
 
 def with_conversion_by_text(df, measure: str, out: str = "measurement", unit_out: str | None = None,
@@ -143,12 +170,6 @@ def with_conversion_by_text(df, measure: str, out: str = "measurement", unit_out
     return joined.drop("__text")
 
 
-def convert_measure(measure) -> Column:
-    """The converted text of a measure as one column expression."""
-    parts = measure_parts(measure)
-    return F.when(parts["grams"].isNotNull(), format_grams(parts["grams"])).otherwise(_col(measure))
-
-
 def gram_text_value(measurement) -> Column:
     """Number of a stored gram text such as ``15.00 g``, read as a lenient cast.
 
