@@ -50,16 +50,23 @@ def containing_all(
 ) -> DataFrame:
     """Distinct names of drinks with a line matching each pattern (one line may match both).
 
-    One grouped pass with two ``bool_or`` flags replaces the self-join that
-    would build every pair of lines per drink.
+    The patterns are tested once per dictionary entry, not once per line; the
+    bridge is joined only to the matching ids (a small table), flagged per
+    drink in one grouped pass with two ``bool_or`` flags instead of a self-join
+    over every pair of lines, and only qualifying drinks are looked up by name.
     """
-    lines = joined_lines(drinks, measurements, ingredients)
-    flags = lines.groupBy("drink_id").agg(
-        F.bool_or(F.col("ingredient_name").ilike(a_pattern)).alias("__a"),
-        F.bool_or(F.col("ingredient_name").ilike(b_pattern)).alias("__b"),
-        F.first("drink_name").alias("drink_name"),
+    names = F.col("ingredient_name")
+    matching = ingredients.select(
+        "ingredient_id", names.ilike(a_pattern).alias("__a"), names.ilike(b_pattern).alias("__b")
+    ).where(F.col("__a") | F.col("__b"))
+    flags = (
+        measurements.select("drink_id", "ingredient_id")
+        .join(matching, "ingredient_id")
+        .groupBy("drink_id")
+        .agg(F.bool_or("__a").alias("__a"), F.bool_or("__b").alias("__b"))
     )
-    return flags.where(F.col("__a") & F.col("__b")).select("drink_name").distinct()
+    qualifying = flags.where(F.col("__a") & F.col("__b")).select("drink_id")
+    return drinks.select("drink_id", "drink_name").join(qualifying, "drink_id", "left_semi").select("drink_name").distinct()
 
 
 def matching_exactly(

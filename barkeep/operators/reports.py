@@ -146,8 +146,8 @@ def top_ingredients_per_category(
     drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame, k: int = 3
 ) -> DataFrame:
     lines = joined_lines(drinks, measurements, ingredients)
-    usage = lines.groupBy("category", "ingredient_id").agg(
-        F.count_distinct("drink_id").alias("n_drinks"), F.first("ingredient_name").alias("ingredient_name")
+    usage = lines.groupBy("category", "ingredient_id", "ingredient_name").agg(
+        F.count_distinct("drink_id").alias("n_drinks")
     )
     w = Window.partitionBy("category").orderBy(F.col("n_drinks").desc())
     ranked = usage.withColumn("rank", F.rank().over(w).cast("int"))
@@ -276,13 +276,20 @@ def measure_to_grams(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFram
 def recipes_excluding(
     drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame, pattern: str = "%vodka%"
 ) -> DataFrame:
-    lines = joined_lines(drinks, measurements, ingredients)
-    per_drink = lines.groupBy("drink_id").agg(
-        F.first("drink_name").alias("drink_name"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.bool_or(F.col("ingredient_name").ilike(pattern)).alias("__hit"),
+    """Drinks with joined lines, none of whose ingredient names match ``pattern``.
+
+    The pattern is tested once per dictionary entry; lines are counted and
+    flagged per drink over ids only, and names are attached afterwards.
+    """
+    flags = ingredients.select("ingredient_id", F.col("ingredient_name").ilike(pattern).alias("__hit"))
+    per_drink = (
+        measurements.select("drink_id", "ingredient_id")
+        .join(flags, "ingredient_id")
+        .groupBy("drink_id")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.bool_or("__hit").alias("__hit"))
     )
-    return per_drink.where(~F.col("__hit")).select("drink_id", "drink_name", "n_lines")
+    kept = per_drink.where(~F.col("__hit"))
+    return drinks.select("drink_id", "drink_name").join(kept, "drink_id").select("drink_id", "drink_name", "n_lines")
 
 
 def recipes_from_pantry(
@@ -294,15 +301,13 @@ def recipes_from_pantry(
     wanted = spark.createDataFrame([(p,) for p in pantry], "name string").select(fold_name("name").alias("__norm"))
     names = ingredients.select("ingredient_id", fold_name("ingredient_name").alias("__norm"))
     flagged = names.join(F.broadcast(wanted.distinct().withColumn("__in", F.lit(True))), "__norm", "left")
-    lines = measurements.join(drinks.select("drink_id", "drink_name"), "drink_id").join(
-        flagged, "ingredient_id", "left"
-    )
+    lines = measurements.select("drink_id", "ingredient_id").join(flagged, "ingredient_id", "left")
     per_drink = lines.groupBy("drink_id").agg(
-        F.first("drink_name").alias("drink_name"),
         F.bool_and(F.coalesce(F.col("__in"), F.lit(False))).alias("__ok"),
         F.count_distinct("__norm").alias("n_distinct"),
     )
-    return per_drink.where("__ok").select("drink_id", "drink_name", "n_distinct")
+    makeable = per_drink.where("__ok")
+    return drinks.select("drink_id", "drink_name").join(makeable, "drink_id").select("drink_id", "drink_name", "n_distinct")
 
 
 def approx_distinct_ingredients(
