@@ -68,13 +68,31 @@ def first_wins_rejects(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFr
     joined = recs.join(winners, "drink_id")
     is_winner = (F.col("source_seq") == F.col("__ws")) & (F.col("source_pos") == F.col("__wp"))
     n_rejected = F.when(is_winner, F.col("__copies") - 1).otherwise(F.col("__copies"))
-    dupes = (
-        joined.where(n_rejected > 0)
-        .select(*RECORD_KEY, spec.id_field, F.explode(F.array_repeat(F.lit("duplicate_id"), n_rejected.cast("int"))).alias("reason"))
-    )
+    counted = joined.where(n_rejected > 0).select(*RECORD_KEY, spec.id_field, n_rejected.alias("__n"))
+    dupes = repeat_rows(counted, "__n").withColumn("reason", F.lit("duplicate_id"))
     return bad.unionByName(dupes)
 
 
+def repeat_rows(df: DataFrame, n_col: str, chunk: int = 65536) -> DataFrame:
+    """Each row of ``df`` repeated ``n_col`` times (the column is dropped).
+
+    Rows with at most ``chunk`` copies are expanded in place. A larger count
+    (one record landed very many times) is cut into chunks of at most
+    ``chunk`` copies that are hash-distributed by (row, chunk) before being
+    expanded, so no task writes more than ``chunk`` copies of one row.
+    """
+    n = F.col(n_col)
+    cols = [c for c in df.columns if c != n_col]
+    small = df.where(n <= chunk).select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("__x"))
+    pieces = df.where(n > chunk).select(
+        *cols, n, F.explode(F.sequence(F.lit(0), F.ceil(n / chunk).cast("long") - 1)).alias("__c")
+    )
+    spread = pieces.repartition(*[F.col(c) for c in cols], F.col("__c"))
+    sizes = F.least(F.lit(chunk), n - F.col("__c") * chunk).cast("int")
+    large = spread.select(*cols, F.explode(F.array_repeat(F.lit(0), sizes)).alias("__x"))
+    return small.unionByName(large).drop("__x")
+
+
 def _gaps(spec: FeedSpec) -> Column:
     return F.array(*[~has_text(c) for c in spec.name_fields()])
 

@@ -1,4 +1,4 @@
-"""Dense ordered ids and first-per-key against brute force on small built inputs."""
+"""Dense ordered ids, first-per-key and row repetition against brute force on small built inputs."""
 
 import random
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barkeep.operators.keys import first_per_key, ordered_ids
+from barkeep.operators.records import repeat_rows
 
 
 def _rows(n_requests, seed):
@@ -47,3 +48,11 @@ def test_first_per_key_keeps_the_earliest_row_per_key(spark):
     df = spark.createDataFrame(rows, "k string, o int, v string")
     got = sorted(first_per_key(df, ["k"], ["o"]).collect(), key=lambda r: (r.k is None, r.k))
     assert [(r.k, r.o, r.v) for r in got] == [("a", 1, "y"), ("b", 2, "z"), (None, 4, "m")]
+
+
+def test_repeat_rows_splits_large_counts(spark):
+    rows = [("a", 0), ("b", 1), ("c", 7), ("d", 25), (None, 3)]
+    df = spark.createDataFrame(rows, "k string, n long")
+    got = sorted((r.k or "") for r in repeat_rows(df, "n", chunk=4).collect())
+    want = sorted((k or "") for k, n in rows for _ in range(n))
+    assert got == want
