@@ -213,6 +213,16 @@ def top_ingredients_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_ingredients_per_category(s.drinks, s.measurements, s.ingredients)
 
 
+def ingredient_alcohol_share(spark: SparkSession, folder: str) -> DataFrame:
+    s = _store(spark, folder)
+    return reports.ingredient_alcohol_share(s.drinks, s.measurements, s.ingredients)
+
+
+def category_ingredient_lift(spark: SparkSession, folder: str) -> DataFrame:
+    s = _store(spark, folder)
+    return reports.category_ingredient_lift(s.drinks, s.measurements, s.ingredients)
+
+
 def ingredient_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     s = _store(spark, folder)
     return reports.ingredient_cooccurrence(s.drinks, s.measurements)

@@ -154,6 +154,79 @@ def top_ingredients_per_category(
     return ranked.where(F.col("rank") <= k).select("category", "rank", "ingredient_id", "ingredient_name", "n_drinks")
 
 
+def _drink_ingredients(drinks: DataFrame, measurements: DataFrame, label: str) -> DataFrame:
+    """Distinct (drink, ingredient) pairs of joined lines with the drink's folded ``label`` column.
+
+    The bridge is reduced to distinct id pairs before the drink attribute is
+    joined, so a drink that lists one ingredient twice counts once.
+    """
+    pairs = measurements.select("drink_id", "ingredient_id").where(F.col("ingredient_id").isNotNull()).distinct()
+    attrs = drinks.select("drink_id", fold_name(label).alias(label))
+    return pairs.join(attrs, "drink_id")
+
+
+def ingredient_alcohol_share(drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Per ingredient: drinks using it, how many are labelled alcoholic or non alcoholic, and the share.
+
+    Labels are folded (trimmed, white space collapsed, lower-cased), so
+    ``Alcoholic`` and ``alcoholic`` are one label. Ingredients whose drinks are
+    almost all alcoholic are the ones that make a drink alcoholic.
+    """
+    pairs = _drink_ingredients(drinks, measurements, "is_alcoholic")
+    counts = pairs.groupBy("ingredient_id").agg(
+        F.count(F.lit(1)).alias("n_drinks"),
+        F.count(F.when(F.col("is_alcoholic") == "alcoholic", F.lit(1))).alias("n_alcoholic"),
+        F.count(F.when(F.col("is_alcoholic") == "non alcoholic", F.lit(1))).alias("n_non_alcoholic"),
+    )
+    named = counts.join(ingredients.select("ingredient_id", "ingredient_name"), "ingredient_id")
+    return named.select(
+        "ingredient_id",
+        "ingredient_name",
+        "n_drinks",
+        "n_alcoholic",
+        "n_non_alcoholic",
+        (F.col("n_alcoholic") / F.col("n_drinks")).alias("alcoholic_share"),
+    )
+
+
+def category_ingredient_lift(
+    drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame, min_drinks: int = 5
+) -> DataFrame:
+    """Signature ingredients of each folded category.
+
+    ``lift`` is the share of the category's drinks that use the ingredient over
+    the share of all drinks that use it (drinks with a category and joined
+    lines). Ingredients used by fewer than ``min_drinks`` such drinks are left
+    out, since their lift is noise. Every count is aggregated separately and
+    the small per-category and per-ingredient totals are joined to the
+    (category, ingredient) counts; the overall total is a one-row broadcast.
+    """
+    pairs = _drink_ingredients(drinks, measurements, "category").join(
+        ingredients.select("ingredient_id", "ingredient_name"), "ingredient_id"
+    ).where(F.col("category").isNotNull())
+    per_cell = pairs.groupBy("category", "ingredient_id", "ingredient_name").agg(F.count(F.lit(1)).alias("n_drinks"))
+    per_ing = pairs.groupBy("ingredient_id").agg(F.count(F.lit(1)).alias("n_ingredient_drinks"))
+    drinks_seen = pairs.select("drink_id", "category").distinct()
+    per_cat = drinks_seen.groupBy("category").agg(F.count(F.lit(1)).alias("n_category_drinks"))
+    total = drinks_seen.agg(F.count(F.lit(1)).alias("__all")).withColumn("__k", F.lit(0))
+    joined = (
+        per_cell.join(per_ing.where(F.col("n_ingredient_drinks") >= min_drinks), "ingredient_id")
+        .join(per_cat, "category")
+        .withColumn("__k", F.lit(0))
+        .join(F.broadcast(total), "__k")
+    )
+    lift = (F.col("n_drinks") / F.col("n_category_drinks")) / (F.col("n_ingredient_drinks") / F.col("__all"))
+    return joined.select(
+        "category",
+        "ingredient_id",
+        "ingredient_name",
+        "n_drinks",
+        "n_category_drinks",
+        "n_ingredient_drinks",
+        lift.alias("lift"),
+    )
+
+
 def ordered_pairs(items: F.Column) -> F.Column:
     """All pairs (x, y) with x before y of an array; the array is one recipe's items."""
     return F.flatten(
