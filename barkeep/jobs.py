@@ -16,6 +16,7 @@ from barkeep.operators import baskets, entities, fetch_reports, keys, learn, que
 from barkeep.plans import load, maintenance
 from barkeep.schema import FEED_RESPONSES, RECIPE_FEED
 from barkeep.session import new_work_dir
+from barkeep.sources import fetch
 from barkeep.sources import responses as resp
 from barkeep.sources.tables import Store, read_feed, read_responses
 from barkeep.streaming import feed_streams
@@ -76,6 +77,19 @@ def measure_to_grams(spark: SparkSession, folder: str) -> DataFrame:
     return reports.measure_to_grams(read_feed(spark, folder))
 
 
+# Fetching the feed
+
+
+def fetch_feed(spark: SparkSession, url_template: str, keys: list[str] | None = None, **options) -> DataFrame:
+    """Request ``url_template`` (with ``{key}``) for every search key and land the answers.
+
+    Returns the landed responses, the input of :func:`load_from_responses`'s
+    operators; see :mod:`barkeep.sources.fetch` for concurrency, timeout and
+    retries.
+    """
+    return fetch.fetch_and_land(spark, url_template, new_work_dir(spark, "fetch"), keys, **options)
+
+
 # Raw responses of a fetch run
 
 
