@@ -76,21 +76,19 @@ def first_wins_rejects(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFr
 def repeat_rows(df: DataFrame, n_col: str, chunk: int = 65536) -> DataFrame:
     """Each row of ``df`` repeated ``n_col`` times (the column is dropped).
 
-    Rows with at most ``chunk`` copies are expanded in place. A larger count
-    (one record landed very many times) is cut into chunks of at most
-    ``chunk`` copies that are hash-distributed by (row, chunk) before being
-    expanded, so no task writes more than ``chunk`` copies of one row.
+    Counts are cut into chunks of at most ``chunk`` copies, the chunk rows are
+    hash-distributed by (row, chunk) and only then expanded, so no task writes
+    more than ``chunk`` copies of one row even when one record was landed very
+    many times. The shuffle carries one row per chunk, not per copy.
     """
     n = F.col(n_col)
     cols = [c for c in df.columns if c != n_col]
-    small = df.where(n <= chunk).select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("__x"))
-    pieces = df.where(n > chunk).select(
+    pieces = df.where(n > 0).select(
         *cols, n, F.explode(F.sequence(F.lit(0), F.ceil(n / chunk).cast("long") - 1)).alias("__c")
     )
     spread = pieces.repartition(*[F.col(c) for c in cols], F.col("__c"))
     sizes = F.least(F.lit(chunk), n - F.col("__c") * chunk).cast("int")
-    large = spread.select(*cols, F.explode(F.array_repeat(F.lit(0), sizes)).alias("__x"))
-    return small.unionByName(large).drop("__x")
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), sizes)).alias("__x")).drop("__x")
 
 
 def _gaps(spec: FeedSpec) -> Column:
