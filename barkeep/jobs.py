@@ -63,12 +63,12 @@ def drink_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingredient_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    kept = records.kept_records(read_feed(spark, folder))
+    kept = records.kept_records(read_feed(spark, folder), columns=records.slot_columns())
     return entities.ingredient_dictionary(entities.kept_slots(kept))
 
 
 def measurement_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    kept = records.kept_records(read_feed(spark, folder)).checkpoint()
+    kept = records.kept_records(read_feed(spark, folder), columns=records.slot_columns()).checkpoint()
     slots = entities.kept_slots(kept)
     return entities.measurement_bridge(slots, entities.ingredient_dictionary(slots))
 

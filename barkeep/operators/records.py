@@ -32,14 +32,24 @@ def with_drink_id(df: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
     return df.withColumn("drink_id", parse_id(spec.id_field))
 
 
-def kept_records(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
+def kept_records(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC, columns: list[str] | None = None) -> DataFrame:
     """One record per valid id: the first by feed order among rows with the required text.
 
     Adds ``drink_id``. Rows without the text are skipped; rows with a bad id or
-    a later duplicate id are the rejects of :func:`first_wins_rejects`.
+    a later duplicate id are the rejects of :func:`first_wins_rejects`. With
+    ``columns`` only those (plus the order and ``drink_id``) are carried
+    through the first-wins shuffle, which keeps long texts out of it when a
+    job needs only the slots.
     """
-    considered = with_drink_id(german_text_filter(feed, spec), spec)
-    return first_per_key(considered.where(F.col("drink_id").isNotNull()), ["drink_id"], list(spec.order))
+    considered = with_drink_id(german_text_filter(feed, spec), spec).where(F.col("drink_id").isNotNull())
+    if columns is not None:
+        considered = considered.select(*dict.fromkeys([*spec.order, "drink_id", *columns]))
+    return first_per_key(considered, ["drink_id"], list(spec.order))
+
+
+def slot_columns(spec: FeedSpec = DEFAULT_SPEC) -> list[str]:
+    """The numbered ingredient and measure columns, for :func:`kept_records` of slot-only jobs."""
+    return [*spec.name_fields(), *spec.measure_fields()]
 
 
 def first_wins_rejects(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
@@ -142,7 +152,7 @@ def slot_gap_report(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame
 
 def recipe_size_histogram(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
     """Kept records by number of loaded slots."""
-    kept = kept_records(feed, spec)
+    kept = kept_records(feed, spec, spec.name_fields())
     return kept.groupBy(loaded_slot_count(spec).alias("n_slots")).agg(F.count(F.lit(1)).alias("n_records"))
 
 
