@@ -311,28 +311,24 @@ def finish_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return load.load_counts(spark, root)
 
 
-def append_feed_to_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the landed feed to a copy of the stored load; report the appended drinks."""
-    root = new_work_dir(spark, "store")
-    stored = _store(spark, folder)
-    stored.drinks.write.parquet(f"{root}/drinks")
-    stored.ingredients.write.parquet(f"{root}/ingredients")
-    stored.measurements.write.parquet(f"{root}/measurements")
-    store = Store(
-        spark.read.parquet(f"{root}/drinks"),
-        spark.read.parquet(f"{root}/ingredients"),
-        spark.read.parquet(f"{root}/measurements"),
-    )
+def append_to_store(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """Append ``folder``'s landed feed to the store at ``store_root``; report the appended drinks.
+
+    ``store_root`` holds the ``drinks``, ``ingredients`` and ``measurements``
+    folders of a load. The new rows are computed against the store, staged
+    once (so ids cannot shift between computing and writing), then appended;
+    stored rows are not rewritten. Records whose id is already stored are
+    written to ``store_root/append_rejects``.
+    """
+    store = Store(*(spark.read.parquet(f"{store_root}/{t}") for t in ["drinks", "ingredients", "measurements"]))
     appended = maintenance.append_feed(read_feed(spark, folder), store)
     staged = new_work_dir(spark, "append-staging")
-    appended.drinks.write.parquet(f"{staged}/drinks")
-    appended.ingredients.write.parquet(f"{staged}/ingredients")
-    appended.measurements.write.parquet(f"{staged}/measurements")
-    appended.rejected.write.parquet(f"{staged}/rejected")
+    for name in ["drinks", "ingredients", "measurements", "rejected"]:
+        getattr(appended, name).write.parquet(f"{staged}/{name}")
     landed = maintenance.Appended(
         *(spark.read.parquet(f"{staged}/{t}") for t in ["drinks", "ingredients", "measurements", "rejected"])
     )
-    maintenance.write_appended(landed, root)
+    maintenance.write_appended(landed, store_root)
     return maintenance.append_report(landed)
 
 
