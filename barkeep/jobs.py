@@ -15,7 +15,7 @@ from barkeep.functions.text import fold_name
 from barkeep.operators import baskets, entities, fetch_reports, keys, learn, questions, records, reports, similarity
 from barkeep.plans import load, maintenance
 from barkeep.schema import FEED_RESPONSES, RECIPE_FEED
-from barkeep.session import new_work_dir
+from barkeep.session import cut_lineage, new_work_dir
 from barkeep.sources import fetch
 from barkeep.sources import responses as resp
 from barkeep.sources.tables import Store, read_feed, read_responses
@@ -68,7 +68,7 @@ def ingredient_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measurement_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    kept = records.kept_records(read_feed(spark, folder), columns=records.slot_columns()).checkpoint()
+    kept = cut_lineage(records.kept_records(read_feed(spark, folder), columns=records.slot_columns()))
     slots = entities.kept_slots(kept)
     return entities.measurement_bridge(slots, entities.ingredient_dictionary(slots))
 
@@ -372,19 +372,19 @@ def _baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingredient_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.frequent_itemsets(_baskets(spark, folder).checkpoint())
+    return baskets.frequent_itemsets(cut_lineage(_baskets(spark, folder)))
 
 
 def ingredient_association_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.association_rules(_baskets(spark, folder).checkpoint())
+    return baskets.association_rules(cut_lineage(_baskets(spark, folder)))
 
 
 def ingredient_components(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.connected_components(_baskets(spark, folder).checkpoint())
+    return baskets.connected_components(cut_lineage(_baskets(spark, folder)))
 
 
 def ingredient_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.ingredient_rank(_baskets(spark, folder).checkpoint())
+    return baskets.ingredient_rank(cut_lineage(_baskets(spark, folder)))
 
 
 def similar_recipes_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,14 +398,14 @@ def similar_recipes_minhash(spark: SparkSession, folder: str) -> DataFrame:
 def _new_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Kept feed records whose id is not stored yet."""
     kept = records.kept_records(read_feed(spark, folder))
-    return kept.join(_store(spark, folder).drinks.select("drink_id"), "drink_id", "left_anti").checkpoint()
+    return cut_lineage(kept.join(_store(spark, folder).drinks.select("drink_id"), "drink_id", "left_anti"))
 
 
 def alcoholic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train on labelled stored drinks, save the model, label new feed records."""
     s = _store(spark, folder)
     stored = baskets.baskets(s.drinks, s.measurements, s.ingredients)
-    train = learn.alcohol_training_set(stored, s.drinks).checkpoint()
+    train = cut_lineage(learn.alcohol_training_set(stored, s.drinks))
     model = learn.alcohol_classifier(train, model_path=new_work_dir(spark, "models") + "/alcohol")
     new = _new_feed_records(spark, folder)
     scored = learn.with_empty_items(new.select("drink_id"), learn.feed_baskets(new))
@@ -419,10 +419,10 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     drinks = learn.with_empty_items(
         s.drinks.select("drink_id", "category", "glass", "instructions"), stored
     )
-    train = drinks.select(
+    train = cut_lineage(drinks.select(
         fold_name("category").alias("label_text"),
         learn.category_tokens("items", "glass", "instructions").alias("tokens"),
-    ).where(F.col("label_text").isNotNull() & (F.col("label_text") != "")).checkpoint()
+    ).where(F.col("label_text").isNotNull() & (F.col("label_text") != "")))
     model = learn.category_classifier(train, model_path=new_work_dir(spark, "models") + "/category")
     new = _new_feed_records(spark, folder)
     scored = learn.with_empty_items(new.select("drink_id", "strGlass", "strInstructions"), learn.feed_baskets(new))
@@ -433,7 +433,7 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def recipe_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster stored drinks by ingredient profile; each drink with its cluster and cluster size."""
     clustered = learn.recipe_clusters(
-        _baskets(spark, folder).checkpoint(), model_path=new_work_dir(spark, "models") + "/clusters"
+        cut_lineage(_baskets(spark, folder)), model_path=new_work_dir(spark, "models") + "/clusters"
     )
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clustered.join(sizes, "cluster").select("drink_id", "cluster", "cluster_size", "items")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barkeep.functions.text import fold_name
 from barkeep.operators.questions import joined_lines
 from barkeep.operators.reports import ordered_pairs
+from barkeep.session import cut_lineage
 
 
 def baskets(drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame) -> DataFrame:
@@ -75,11 +76,11 @@ def connected_components(basket_df: DataFrame, max_rounds: int = 100) -> DataFra
     stays short and a lost executor only repeats the current round.
     """
     nodes = basket_df.select(F.explode("items").alias("node")).distinct()
-    edges = _star_edges(basket_df).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    edges = cut_lineage(_star_edges(basket_df))
+    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offered = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        updated = cut_lineage(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
         changed = updated.join(labels.withColumnRenamed("label", "__old"), "node").where(
             F.col("label") != F.col("__old")
         ).limit(1).count()
@@ -109,17 +110,17 @@ def ingredient_rank(
     evenly over all nodes. Every ``check_every`` rounds the scores are
     checkpointed and the change is measured.
     """
-    nodes = basket_df.select(F.explode("items").alias("node")).distinct().checkpoint()
+    nodes = cut_lineage(basket_df.select(F.explode("items").alias("node")).distinct())
     m = nodes.count()
     if m == 0:
         return nodes.select(F.col("node").alias("ingredient"), F.lit(0.0).alias("score"))
     w = cooccurrence_weights(basket_df)
     out_w = w.groupBy("a").agg(F.sum("weight").alias("out_weight"))
-    edges = w.join(out_w, "a").select("a", "b", (F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
+    edges = cut_lineage(w.join(out_w, "a").select("a", "b", (F.col("weight") / F.col("out_weight")).alias("p")))
     has_out = out_w.select(F.col("a").alias("node"), F.lit(True).alias("__out"))
-    scores = nodes.join(has_out, "node", "left").select(
+    scores = cut_lineage(nodes.join(has_out, "node", "left").select(
         "node", F.col("__out").isNotNull().alias("__out"), F.lit(1.0 / m).alias("score")
-    ).checkpoint()
+    ))
     base = (1.0 - damping) / m
     for i in range(1, max_iter + 1):
         contrib = edges.join(scores.select(F.col("node").alias("a"), "score"), "a").groupBy("b").agg(
@@ -141,7 +142,7 @@ def ingredient_rank(
             )
         )
         if i % check_every == 0 or i == max_iter:
-            new = new.checkpoint()
+            new = cut_lineage(new)
             delta = new.agg(F.sum(F.abs(F.col("score") - F.col("__prev")))).first()[0]
             scores = new.drop("__prev")
             if delta is not None and delta < tol:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from barkeep.session import cut_lineage
 
 DEFAULT_BLOCK = 4096
 
@@ -70,11 +71,7 @@ def _bucket_offsets(counts: DataFrame, names: list[str]) -> DataFrame:
     """
     spark = counts.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        counts.repartitionByRange(parts, *names)
-        .withColumn("__r", F.spark_partition_id())
-        .checkpoint()
-    )
+    ranged = cut_lineage(counts.repartitionByRange(parts, *names).withColumn("__r", F.spark_partition_id()))
     totals = ranged.groupBy("__r").agg(F.sum("__n").alias("__rn"))
     earlier = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
     range_off = totals.select("__r", F.coalesce(F.sum("__rn").over(earlier), F.lit(0)).alias("__roff"))

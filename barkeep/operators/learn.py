@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from barkeep.functions.text import fold_name, strip_ws
 from barkeep.operators.entities import kept_slots
 from barkeep.schema import DEFAULT_SPEC, FeedSpec
+from barkeep.session import cut_lineage
 
 ALCOHOL_LABELS = ["alcoholic", "non alcoholic", "optional alcohol"]
 
@@ -120,21 +121,21 @@ def fit_noisy_or(train: DataFrame, iterations: int = 30, model_path: str | None
     drinks holding ``k``. Both steps are checkpointed so lineage stays flat.
     """
     y = (F.col("label_text") != "non alcoholic").cast("double")
-    pairs = train.select("drink_id", y.alias("y"), F.explode(kind_words("items")).alias("kind")).checkpoint()
-    drinks = train.select("drink_id", y.alias("y")).checkpoint()
+    pairs = cut_lineage(train.select("drink_id", y.alias("y"), F.explode(kind_words("items")).alias("kind")))
+    drinks = cut_lineage(train.select("drink_id", y.alias("y")))
     n_kind = pairs.groupBy("kind").agg(F.count(F.lit(1)).alias("__n"))
-    p = n_kind.select("kind", F.lit(0.5).alias("p")).checkpoint()
+    p = cut_lineage(n_kind.select("kind", F.lit(0.5).alias("p")))
     leak = 0.1
     for _ in range(iterations):
         per = pairs.join(p, "kind").groupBy("drink_id").agg(F.sum(F.log1p(-F.col("p"))).alias("__lq"))
-        per = drinks.join(per, "drink_id", "left").select(
+        per = cut_lineage(drinks.join(per, "drink_id", "left").select(
             "drink_id",
             (F.col("y") / (F.lit(1.0) - F.exp(F.coalesce("__lq", F.lit(0.0))) * F.lit(1.0 - leak))).alias("__inv"),
-        ).checkpoint()
+        ))
         share = pairs.join(per, "drink_id").groupBy("kind").agg(F.sum("__inv").alias("__s"))
-        p = p.join(share, "kind").join(n_kind, "kind").select(
+        p = cut_lineage(p.join(share, "kind").join(n_kind, "kind").select(
             "kind", F.least(F.greatest(F.col("p") * F.col("__s") / F.col("__n"), F.lit(1e-6)), F.lit(1 - 1e-6)).alias("p")
-        ).checkpoint()
+        ))
         mean_inv = per.agg(F.avg("__inv")).first()[0] or 0.0
         leak = min(max(leak * mean_inv, 1e-6), 0.99)
     model = NoisyOrModel(p, leak)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path (not yet created) for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/barkeep-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` (eagerly) into the session's checkpoint dir.
+
+    The result is read back from shared storage, so a lost executor never
+    forces a recomputation of what came before. Resolves the checkpoint dir
+    first, so a session without one gets the same rule as writing jobs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
