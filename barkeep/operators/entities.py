@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barkeep.functions.measures import with_conversion_by_text
 from barkeep.functions.text import parse_timestamp
-from barkeep.operators.keys import DEFAULT_BLOCK, ordered_ids
+from barkeep.operators.keys import DEFAULT_BLOCK, feed_buckets, ordered_ids
 from barkeep.operators.records import slot_unpivot
 from barkeep.schema import DEFAULT_SPEC, FeedSpec
 
@@ -32,10 +32,6 @@ def _first_seen(slots: DataFrame, spec: FeedSpec) -> DataFrame:
     return first.select("ingredient_name", *[F.col(f"__first.{c}").alias(c) for c in order])
 
 
-def _buckets(block: int) -> list[Column]:
-    return [F.col("fetched_at"), F.col("source_seq"), F.floor(F.col("source_pos") / block)]
-
-
 def ingredient_dictionary(
     slots: DataFrame,
     spec: FeedSpec = DEFAULT_SPEC,
@@ -50,7 +46,7 @@ def ingredient_dictionary(
     """
     first = _first_seen(slots, spec)
     order = list(spec.order) + ["slot"]
-    numbered = ordered_ids(first, "ingredient_id", order, _buckets(block), start)
+    numbered = ordered_ids(first, "ingredient_id", order, feed_buckets(block), start)
     return numbered.select("ingredient_id", "ingredient_name")
 
 
@@ -67,7 +63,7 @@ def measurement_bridge(
     broadcasts the dictionary when its measured size is small.
     """
     order = list(spec.order) + ["slot"]
-    numbered = ordered_ids(slots, "measurement_id", order, _buckets(block), start)
+    numbered = ordered_ids(slots, "measurement_id", order, feed_buckets(block), start)
     looked_up = numbered.join(dictionary, "ingredient_name", "left")
     converted = with_conversion_by_text(looked_up, "measure", "measurement")
     return converted.select(
