@@ -2,7 +2,9 @@
 
 Every function takes ``(spark, folder)``, where ``folder`` holds
 ``recipe_feed``, ``feed_responses`` and the ``stored_*`` tables as Parquet, and
-returns a DataFrame. Jobs that write (loads, exports, streams) put their
+returns a DataFrame; ``finish_load`` and ``append_to_store`` also take the
+folder they complete or append to, and ``fetch_feed`` takes a URL template
+instead of a folder. Jobs that write (loads, exports, streams) put their
 output under the session's checkpoint dir and return what they wrote.
 """
 
