@@ -11,8 +11,9 @@ Steps run in a fixed order and each writes one folder under ``root``:
 Every write replaces the folder, and ids are a deterministic function of the
 input, so running a step twice gives the same rows and ids. A step counts as
 finished when its folder holds Spark's ``_SUCCESS`` commit file (an overwrite
-clears the folder first, so a crash mid-write leaves none) and its marker
-names the same input. A resumed run redoes the first unfinished step and
+clears the folder first, so a crash mid-write leaves none) and the metadata of
+its first column, written with the rows and kept in the Parquet schema, names
+the same input. A resumed run redoes the first unfinished step and
 everything after it, which leaves the same tables as one uninterrupted run.
 """
 
@@ -36,13 +37,15 @@ def input_fingerprint(df: DataFrame) -> str:
     return "|".join(sorted(df.inputFiles()))
 
 
-def _marker_path(root: str, step: str) -> str:
-    return f"{root}/_steps/{step}"
+STEP_KEY = "barkeep.load.step"
+INPUT_KEY = "barkeep.load.input"
 
 
-def _write_marker(spark: SparkSession, root: str, step: str, fingerprint: str, state: str) -> None:
-    marker = spark.createDataFrame([(step, fingerprint, state)], "step string, fingerprint string, state string")
-    marker.coalesce(1).write.mode("overwrite").json(_marker_path(root, step))
+def _tagged(df: DataFrame, step: str, fingerprint: str) -> DataFrame:
+    """``df`` with the step and its input recorded in the first column's metadata."""
+    first, *rest = df.columns
+    meta = {STEP_KEY: step, INPUT_KEY: fingerprint}
+    return df.select(F.col(first).alias(first, metadata=meta), *rest)
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:
@@ -58,12 +61,10 @@ def finished_steps(spark: SparkSession, root: str, fingerprint: str) -> set[str]
     """Leading steps that committed their output for this input."""
     done = set()
     for step in STEPS:
-        if not _committed(spark, f"{root}/{step}") or not _committed(spark, _marker_path(root, step)):
+        if not _committed(spark, f"{root}/{step}"):
             break
-        rows = spark.read.schema("step string, fingerprint string, state string").json(
-            _marker_path(root, step)
-        ).collect()
-        if not any(r.state == "done" and r.fingerprint == fingerprint for r in rows):
+        meta = spark.read.parquet(f"{root}/{step}").schema.fields[0].metadata
+        if meta.get(STEP_KEY) != step or meta.get(INPUT_KEY) != fingerprint:
             break
         done.add(step)
     return done
@@ -107,8 +108,8 @@ def run_load(
     for step in steps or STEPS:
         if step in done:
             continue
-        _build_step(spark, step, feed, root, spec).write.mode("overwrite").parquet(f"{root}/{step}")
-        _write_marker(spark, root, step, fingerprint, "done")
+        out = _tagged(_build_step(spark, step, feed, root, spec), step, fingerprint)
+        out.write.mode("overwrite").parquet(f"{root}/{step}")
 
 
 def load_counts(spark: SparkSession, root: str, extra_rejects: DataFrame | None = None) -> DataFrame:

@@ -48,6 +48,7 @@ def test_reload_and_resume_give_one_run_tables(spark, sf001, scratch_dir):
     load.run_load(spark, feed, once)
     load.run_load(spark, feed, resumed, steps=["records", "rejects", "drinks"])
     assert load.finished_steps(spark, resumed, load.input_fingerprint(feed)) == {"records", "rejects", "drinks"}
+    assert load.finished_steps(spark, resumed, "some other input") == set()
     load.run_load(spark, feed, resumed, resume=True)
     assert tables(spark, once) == tables(spark, resumed)
 
