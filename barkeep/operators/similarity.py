@@ -6,8 +6,9 @@ Neither method joins drinks on every shared ingredient: a common ingredient
 * Exact: prefix filtering. Names are ordered from rarest to most common; two
   sets with Jaccard >= t must share a name among the first
   ``|s| - ceil(t*|s|) + 1`` names of each, so candidates meet only on rare
-  names, and sizes outside ``[t*|s|, |s|/t]`` are skipped. Every candidate is
-  verified exactly.
+  names, sizes outside ``[t*|s|, |s|/t]`` are skipped, and a pair whose shared
+  name sits at positions that leave too few names for the needed overlap
+  ``t/(1+t) * (|x|+|y|)`` is skipped too. Every candidate is verified exactly.
 * Approximate: MinHash with banding. ``bands * rows`` min-hashes per set; two
   sets become candidates when all ``rows`` hashes of some band agree, which is
   likely only for very similar sets. Candidates are verified exactly too, so
@@ -84,15 +85,21 @@ def similar_exact(basket_df: DataFrame, threshold: float = 0.8, min_size: int =
         .agg(F.array_sort(F.collect_list(F.struct("__f", "token"))).alias("__keys"))
     )
     prefixes = per_set.select(
-        "drink_id", "n", F.explode(F.slice("__keys", 1, prefix_len.cast("int"))).alias("__k")
-    ).select("drink_id", "n", F.col("__k.token").alias("__t"))
-    a = prefixes.select(F.col("drink_id").alias("drink_a"), F.col("n").alias("__na"), "__t")
-    b = prefixes.select(F.col("drink_id").alias("drink_b"), F.col("n").alias("__nb"), "__t")
-    size_ok = (F.col("__nb") >= F.ceil(F.col("__na") * F.lit(threshold) - F.lit(EPS))) & (
-        F.col("__na") >= F.ceil(F.col("__nb") * F.lit(threshold) - F.lit(EPS))
-    )
+        "drink_id", "n", F.posexplode(F.slice("__keys", 1, prefix_len.cast("int"))).alias("__p", "__k")
+    ).select("drink_id", "n", "__p", F.col("__k.token").alias("__t"))
+    a = prefixes.select(F.col("drink_id").alias("drink_a"), F.col("n").alias("__na"), F.col("__p").alias("__pa"), "__t")
+    b = prefixes.select(F.col("drink_id").alias("drink_b"), F.col("n").alias("__nb"), F.col("__p").alias("__pb"), "__t")
+    na, nb, pa, pb = F.col("__na"), F.col("__nb"), F.col("__pa"), F.col("__pb")
+    size_ok = (nb >= F.ceil(na * F.lit(threshold) - F.lit(EPS))) & (na >= F.ceil(nb * F.lit(threshold) - F.lit(EPS)))
+    # Positional filter: sharing the name at 0-based positions (pa, pb) allows at most
+    # min(pa, pb) shared names before it, itself, and min of the names after it.
+    bound = F.least(pa, pb) + 1 + F.least(na - pa - 1, nb - pb - 1)
+    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (na + nb) - F.lit(EPS))
     candidates = (
-        a.join(b, "__t").where((F.col("drink_a") < F.col("drink_b")) & size_ok).select("drink_a", "drink_b").distinct()
+        a.join(b, "__t")
+        .where((F.col("drink_a") < F.col("drink_b")) & size_ok & (bound >= needed))
+        .select("drink_a", "drink_b")
+        .distinct()
     )
     return _expand(_verify(candidates, sets, threshold), members)
 

@@ -2,6 +2,9 @@
 
 import itertools
 import math
+import random
+
+import pytest
 
 from barkeep.operators.similarity import similar_exact, similar_minhash
 
@@ -52,3 +55,24 @@ def test_minhash_reports_each_pair_once_with_exact_jaccard(spark):
         assert a < b and math.isclose(j, truth) and truth >= 0.6
     want = _brute(rows)
     assert len(set(got) & set(want)) >= 0.9 * len(want)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_exact_pairs_on_random_sets(spark, threshold):
+    rng = random.Random(11)
+    vocab = [f"n{k}" for k in range(30)]
+    weights = [1.0 / (k + 1) for k in range(30)]
+    base = [sorted(set(rng.choices(vocab, weights, k=rng.randint(3, 9)))) for _ in range(25)]
+    rows = []
+    for d in range(160):
+        items = set(rng.choice(base))
+        if rng.random() < 0.6:
+            items.add(rng.choice(vocab))
+        if rng.random() < 0.3 and len(items) > 1:
+            items.discard(rng.choice(sorted(items)))
+        rows.append((d, sorted(items)))
+    df = spark.createDataFrame(rows, "drink_id bigint, items array<string>")
+    got = {(r.drink_a, r.drink_b): r.jaccard for r in similar_exact(df, threshold=threshold).collect()}
+    want = _brute(rows, threshold=threshold)
+    assert set(got) == set(want)
+    assert all(math.isclose(got[k], want[k]) for k in want)
