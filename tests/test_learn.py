@@ -5,15 +5,17 @@ import os
 from pyspark.sql import functions as F
 
 from barkeep import jobs
-from barkeep.functions.text import parse_id, strip_ws
+from barkeep.functions.text import strip_ws
+from barkeep.operators import records
 from barkeep.operators.learn import ALCOHOL_LABELS
+from barkeep.sources.tables import read_feed
 
 
 def test_alcoholic_classifier_accuracy(spark, sf001):
     pred = jobs.alcoholic_classifier(spark, sf001)
-    feed = spark.read.parquet(os.path.join(sf001, "recipe_feed.parquet"))
-    truth = feed.select(parse_id("idDrink").alias("drink_id"), F.lower(strip_ws("strAlcoholic")).alias("truth"))
-    truth = truth.where(F.col("truth").isin(ALCOHOL_LABELS)).dropDuplicates(["drink_id"])
+    kept = records.kept_records(read_feed(spark, sf001))
+    truth = kept.select("drink_id", F.lower(strip_ws("strAlcoholic")).alias("truth"))
+    truth = truth.where(F.col("truth").isin(ALCOHOL_LABELS))
     joined = pred.join(truth, "drink_id")
     stats = joined.agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("predicted") == F.col("truth")).cast("int")).alias("ok")).first()
     assert pred.select("drink_id").distinct().count() == pred.count()
