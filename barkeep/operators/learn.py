@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,11 +178,24 @@ def category_tokens(items: str, glass: str, instructions: str) -> F.Column:
 def category_classifier(train: DataFrame, model_path: str | None = None, vocab_size: int = 1 << 16) -> LabelModel:
     """Multinomial logistic regression on ingredient, glass and instruction tokens.
 
-    ``train`` has ``tokens`` and ``label_text`` (the folded category).
+    ``train`` has ``tokens`` and ``label_text`` (the folded category). The
+    regularisation is chosen on a held-out fifth of ``train`` by accuracy
+    (``TrainValidationSplit``): where the tokens say little about the
+    category, strong regularisation wins and the model falls back to the
+    class priors instead of fitting noise.
     """
+    lr = LogisticRegression(maxIter=50, family="multinomial")
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.1, 0.5, 2.0, 10.0, 50.0]).build()
+    select = TrainValidationSplit(
+        estimator=lr,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        trainRatio=0.8,
+        seed=7,
+    )
     stages = [
         CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=2.0, binary=True),
-        LogisticRegression(maxIter=50, regParam=0.5, family="multinomial"),
+        select,
     ]
     return _fit_labelled(stages, train, model_path)
 

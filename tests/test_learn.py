@@ -1,14 +1,14 @@
-"""Held-out checks of the models: the alcohol label must be learnt well enough."""
+"""Held-out checks of the models: the alcohol label must be learnt well, the category no worse than a constant guess."""
 
 import os
 
 from pyspark.sql import functions as F
 
 from barkeep import jobs
-from barkeep.functions.text import strip_ws
-from barkeep.operators import records
+from barkeep.functions.text import fold_name, strip_ws
+from barkeep.operators import baskets, learn, records
 from barkeep.operators.learn import ALCOHOL_LABELS
-from barkeep.sources.tables import read_feed
+from barkeep.sources.tables import Store, read_feed
 
 
 def test_alcoholic_classifier_accuracy(spark, sf001):
@@ -36,3 +36,23 @@ def test_recipe_clusters_cover_every_basket(spark, sf001):
     out = jobs.recipe_clusters(spark, sf001)
     assert out.select("drink_id").distinct().count() == out.count()
     assert out.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_category_model_is_no_worse_than_the_majority_class_on_held_out_drinks(spark, sf001):
+    s = Store.from_folder(spark, sf001)
+    stored = baskets.baskets(s.drinks, s.measurements, s.ingredients)
+    drinks = learn.with_empty_items(s.drinks.select("drink_id", "category", "glass", "instructions"), stored)
+    data = drinks.select(
+        "drink_id",
+        fold_name("category").alias("label_text"),
+        learn.category_tokens("items", "glass", "instructions").alias("tokens"),
+    ).where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
+    held = F.xxhash64("drink_id") % 5 == 0
+    train, test = data.where(~held), data.where(held)
+    model = learn.category_classifier(train)
+    predicted = learn.predict_labels(model, test)
+    accuracy = predicted.agg(F.avg((F.col("predicted") == F.col("label_text")).cast("double"))).first()[0]
+    majority = train.groupBy("label_text").count().orderBy(F.desc("count"), "label_text").first().label_text
+    baseline = test.agg(F.avg((F.col("label_text") == majority).cast("double"))).first()[0]
+    assert test.count() > 100
+    assert accuracy >= baseline - 0.02
