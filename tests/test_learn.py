@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import functions as F
 
 from barkeep import jobs
@@ -38,6 +40,20 @@ def test_recipe_clusters_cover_every_basket(spark, sf001):
     assert out.where(F.col("cluster").isNull()).count() == 0
 
 
+def test_recipe_clusters_group_similar_recipes(spark, sf001):
+    out = jobs.recipe_clusters(spark, sf001).select("drink_id", "cluster")
+    stored = Store.from_folder(spark, sf001)
+    joined = out.join(baskets.baskets(stored.drinks, stored.measurements, stored.ingredients), "drink_id")
+    counts = CountVectorizer(inputCol="items", outputCol="__c", binary=True).fit(joined).transform(joined)
+    vectors = Normalizer(inputCol="__c", outputCol="features").transform(counts)
+    arbitrary = vectors.withColumn("arbitrary", (F.abs(F.xxhash64("drink_id")) % 8).cast("int"))
+    score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(vectors)
+    chance = ClusteringEvaluator(featuresCol="features", predictionCol="arbitrary").evaluate(arbitrary)
+    assert score > chance + 0.05
+    split = joined.groupBy("items").agg(F.count_distinct("cluster").alias("k")).where("k > 1")
+    assert split.count() == 0
+
+
 def test_category_model_is_no_worse_than_the_majority_class_on_held_out_drinks(spark, sf001):
     s = Store.from_folder(spark, sf001)
     stored = baskets.baskets(s.drinks, s.measurements, s.ingredients)
