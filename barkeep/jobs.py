@@ -347,14 +347,13 @@ def feed_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine failing feed records with their problems; pass the rest on."""
-    root = new_work_dir(spark, "validation")
-    checked = records.validate_records(read_feed(spark, folder))
-    checked.write.parquet(f"{root}/checked")
-    bad, good = records.quarantine(spark.read.parquet(f"{root}/checked"))
-    bad.write.parquet(f"{root}/quarantine")
-    good.write.parquet(f"{root}/passed")
-    return spark.read.parquet(f"{root}/quarantine").select("source_seq", "source_pos", "idDrink", "problems")
+    """Quarantine failing feed records with their problems; pass the rest on.
+
+    One write: records land partitioned by status, so ``records/status=quarantined``
+    and ``records/status=passed`` are the two tables.
+    """
+    quarantined = load.validate_feed(spark, read_feed(spark, folder), new_work_dir(spark, "validation"))
+    return quarantined.select("source_seq", "source_pos", "idDrink", "problems")
 
 
 def export_recipe_documents(spark: SparkSession, folder: str) -> DataFrame:

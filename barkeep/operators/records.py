@@ -196,8 +196,12 @@ def validate_records(feed: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFram
     return checked.withColumn("problems", problems).drop("drink_id", "__ws", "__wp", "__copies")
 
 
-def quarantine(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split validated records into (failing, passing)."""
-    bad = validated.where(F.size("problems") > 0)
-    good = validated.where(F.size("problems") == 0).drop("problems")
-    return bad, good
+def with_status(validated: DataFrame) -> DataFrame:
+    """Add ``status``: 'quarantined' for records with problems, else 'passed'.
+
+    Written with ``partitionBy("status")`` the failing and passing records
+    land as two partitions of one table in a single pass over the feed.
+    """
+    return validated.withColumn(
+        "status", F.when(F.size("problems") > 0, F.lit("quarantined")).otherwise(F.lit("passed"))
+    )

@@ -143,6 +143,19 @@ def write_answers(spark: SparkSession, root: str) -> None:
         df.write.mode("overwrite").parquet(f"{root}/answers/{name}")
 
 
+def validate_feed(spark: SparkSession, feed: DataFrame, root: str, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
+    """Check every record against the load rules; write them once, partitioned by status.
+
+    ``root/records/status=quarantined`` holds the failing records with their
+    problems, ``root/records/status=passed`` the rest. Returns the quarantined
+    records as written.
+    """
+    checked = records.with_status(records.validate_records(feed, spec))
+    checked.write.mode("overwrite").partitionBy("status").parquet(f"{root}/records")
+    landed = spark.read.schema(checked.schema).parquet(f"{root}/records")
+    return landed.where(F.col("status") == "quarantined").drop("status")
+
+
 def responses_as_feed(decoded: DataFrame) -> DataFrame:
     """Decoded response records in the landed-feed layout.
 

@@ -115,3 +115,15 @@ def test_empty_feed(spark, scratch_dir):
     for answer in [questions.containing_all(d, m, i), questions.matching_exactly(d, m, i),
                    questions.within_quantity(d, m, i), questions.most_components(d, m)]:
         assert answer.count() == 0
+
+
+def test_validation_writes_quarantined_and_passed_partitions(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "validation")
+    extra = [_row(20, "1", "Amber Again", "x", "Alcoholic", [("Gin", "1 oz")], seq=2)]
+    quarantined = load.validate_feed(spark, _feed(spark, extra=extra), root)
+    problems = {r.idDrink: r.problems for r in quarantined.collect()}
+    assert problems == {"9": ["missing_german_text"], "10": ["missing_german_text"], "11": ["slot_gap"],
+                        "1": ["duplicate_id"]}
+    passed = spark.read.parquet(f"{root}/records/status=passed")
+    assert passed.count() == len(RECIPES) + 1 - len(problems)
+    assert load.validate_feed(spark, _feed(spark, recipes=[]), os.path.join(scratch_dir, "empty")).count() == 0
