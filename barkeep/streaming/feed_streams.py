@@ -5,11 +5,17 @@ progress and state in a checkpoint folder, and survives a stop and restart:
 the sink is either Spark's exactly-once file sink, or a per-batch folder that
 a replayed batch overwrites with the same rows.
 
-None of the jobs uses a watermark: rows count however late they arrive, so
-state is kept for every key seen. For large feeds run them with the RocksDB
-state store (``spark.sql.streaming.stateStore.providerClass =
+By default no job uses a watermark: rows count however late they arrive, so
+the record dedupe and the hourly counts keep state for every key seen. Give
+``lateness`` (for example ``"2 days"``) to bound it: the feed gets a watermark
+on ``fetched_at``, copies of a record are dropped only within that lateness
+(``dropDuplicatesWithinWatermark``; copies share their fetch time), and hourly
+state is evicted once the watermark passes the hour; rows later than that are
+ignored. The running ingredient counts and the drinks load keep one state row
+per name or drink, as large as their result. For large feeds also use the
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass =
 org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
-which keeps that state on local disk and in checkpoint files rather than in
+which keeps state on local disk and in checkpoint files rather than in
 executor memory.
 """
 
@@ -69,6 +75,20 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: list[
     return latest.select(*key, *[F.col(f"__row.{c}").alias(c) for c in others])
 
 
+def _watermarked(feed_stream: DataFrame, lateness: str) -> DataFrame:
+    """Add ``__event``, the fetch time as a zoned timestamp (watermarks need one), with a watermark."""
+    events = feed_stream.withColumn("__event", F.col("fetched_at").cast("timestamp"))
+    return events.withWatermark("__event", lateness)
+
+
+def distinct_feed_records(feed_stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Drop landed copies of a record; with ``lateness`` only copies within the watermark."""
+    if lateness is None:
+        return records.distinct_records(feed_stream)
+    deduped = _watermarked(feed_stream, lateness).dropDuplicatesWithinWatermark(records.RECORD_KEY)
+    return deduped.drop("__event")
+
+
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger_once: bool = True):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
@@ -88,13 +108,15 @@ INGREDIENT_COUNTS = T.StructType(
 )
 
 
-def ingredient_counts_plan(feed_stream: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
+def ingredient_counts_plan(
+    feed_stream: DataFrame, spec: FeedSpec = DEFAULT_SPEC, lateness: str | None = None
+) -> DataFrame:
     """Dedupe landed rows, then count slots and records per exact name in one aggregation.
 
     Within a record the names are counted with array functions, so a name
     repeated in one record adds twice to ``n_slots`` and once to ``n_records``.
     """
-    recs = records.distinct_records(feed_stream)
+    recs = distinct_feed_records(feed_stream, lateness)
     n = records.loaded_slot_count(spec)
     slot_names = F.slice(F.array(*[F.col(c) for c in spec.name_fields()]), 1, n)
     per_name = F.transform(
@@ -107,9 +129,11 @@ def ingredient_counts_plan(feed_stream: DataFrame, spec: FeedSpec = DEFAULT_SPEC
     )
 
 
-def start_ingredient_counts(feed_stream: DataFrame, root: str, spec: FeedSpec = DEFAULT_SPEC, trigger_once=True):
+def start_ingredient_counts(
+    feed_stream: DataFrame, root: str, spec: FeedSpec = DEFAULT_SPEC, trigger_once=True, lateness: str | None = None
+):
     """Each batch publishes the names whose counts changed to ``root/updates``."""
-    plan = ingredient_counts_plan(feed_stream, spec)
+    plan = ingredient_counts_plan(feed_stream, spec, lateness)
     return _start(plan, "update", _batch_log(f"{root}/updates"), f"{root}/checkpoint", trigger_once)
 
 
@@ -128,30 +152,36 @@ HOURLY_COUNTS = T.StructType(
 )
 
 
-def hourly_counts_plan(feed_stream: DataFrame) -> DataFrame:
+def hourly_counts_plan(feed_stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Distinct records, requests and keys per fetch hour, as one dedupe and one count.
 
     Each landed row yields three facts (record, request, key) tagged with its
     hour; deduplicating the facts and counting them per hour gives all three
     distinct counts with a single streaming aggregation, and a late row simply
-    updates the hour it falls into.
+    updates the hour it falls into. With ``lateness`` the hours are taken on
+    the fetch time read in the session time zone, so they match the feed's
+    clock hours for zones with a whole-hour offset.
     """
-    hour = F.window("fetched_at", "1 hour").start
+    if lateness is None:
+        hour = F.window("fetched_at", "1 hour")
+    else:
+        feed_stream = _watermarked(feed_stream, lateness)
+        hour = F.window("__event", "1 hour")
     facts = F.array(
         F.struct(F.lit("n_records").alias("kind"),
                  F.concat_ws("/", F.col("source_seq").cast("string"), F.col("source_pos").cast("string")).alias("value")),
         F.struct(F.lit("n_requests").alias("kind"), F.col("source_seq").cast("string").alias("value")),
         F.struct(F.lit("n_keys").alias("kind"), F.col("search_key").alias("value")),
     )
-    tagged = feed_stream.select(hour.alias("window_start"), F.explode(facts).alias("f")).select(
-        "window_start", "f.kind", "f.value"
-    )
-    distinct = tagged.dropDuplicates(["window_start", "kind", "value"])
-    return distinct.groupBy("window_start", "kind").agg(F.count(F.lit(1)).alias("n"))
+    # The window struct, not just its start, is the key: it carries the watermark.
+    tagged = feed_stream.select(hour.alias("hour"), F.explode(facts).alias("f")).select("hour", "f.kind", "f.value")
+    distinct = tagged.dropDuplicates(["hour", "kind", "value"])
+    counts = distinct.groupBy("hour", "kind").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("hour.start").cast("timestamp_ntz").alias("window_start"), "kind", "n")
 
 
-def start_hourly_counts(feed_stream: DataFrame, root: str, trigger_once=True):
-    plan = hourly_counts_plan(feed_stream)
+def start_hourly_counts(feed_stream: DataFrame, root: str, trigger_once=True, lateness: str | None = None):
+    plan = hourly_counts_plan(feed_stream, lateness)
     return _start(plan, "update", _batch_log(f"{root}/updates"), f"{root}/checkpoint", trigger_once)
 
 
@@ -166,8 +196,10 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 # Continuous measure conversion
 
 
-def measure_conversion_plan(feed_stream: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
-    recs = records.distinct_records(feed_stream)
+def measure_conversion_plan(
+    feed_stream: DataFrame, spec: FeedSpec = DEFAULT_SPEC, lateness: str | None = None
+) -> DataFrame:
+    recs = distinct_feed_records(feed_stream, lateness)
     slots = records.slot_unpivot(recs, [*records.RECORD_KEY, spec.id_field], spec)
     converted = with_conversion(slots, "measure", "measurement")
     return converted.select(
@@ -180,9 +212,12 @@ def measure_conversion_plan(feed_stream: DataFrame, spec: FeedSpec = DEFAULT_SPE
     )
 
 
-def start_measure_conversion(feed_stream: DataFrame, root: str, spec: FeedSpec = DEFAULT_SPEC, trigger_once=True):
+def start_measure_conversion(
+    feed_stream: DataFrame, root: str, spec: FeedSpec = DEFAULT_SPEC, trigger_once=True, lateness: str | None = None
+):
     """Append converted slot rows to the Parquet folder ``root/rows`` (exactly once)."""
-    return _start(measure_conversion_plan(feed_stream, spec), "append", f"{root}/rows", f"{root}/checkpoint", trigger_once)
+    plan = measure_conversion_plan(feed_stream, spec, lateness)
+    return _start(plan, "append", f"{root}/rows", f"{root}/checkpoint", trigger_once)
 
 
 # Continuous load of raw responses into the drinks table

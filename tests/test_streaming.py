@@ -50,12 +50,21 @@ def run_twice(spark, landing, parts, schema, start, root):
     fs.wait(start(fs.read_stream(spark, landing, schema, files_per_batch=1), root))
 
 
-def test_ingredient_counts_across_restart(spark, sf001, dirs):
+# The feed spans 30 days of fetch times, so a 31-day lateness drops nothing.
+LATENESS = [None, "31 days"]
+
+
+@pytest.mark.parametrize("lateness", LATENESS)
+def test_ingredient_counts_across_restart(spark, sf001, dirs, lateness):
     base, landing = dirs
     feed = spark.read.schema(RECIPE_FEED).parquet(os.path.join(sf001, "recipe_feed.parquet"))
     parts = land_parts(spark, feed, "source_seq", landing, os.path.join(base, "staging"))
     root = os.path.join(base, "out")
-    run_twice(spark, landing, parts, RECIPE_FEED, fs.start_ingredient_counts, root)
+
+    def start(stream, out):
+        return fs.start_ingredient_counts(stream, out, lateness=lateness)
+
+    run_twice(spark, landing, parts, RECIPE_FEED, start, root)
     got = fs.ingredient_counts(spark, root)
     slots = records.slot_unpivot(records.distinct_records(feed), records.RECORD_KEY)
     want = slots.groupBy("ingredient_name").agg(
@@ -64,12 +73,17 @@ def test_ingredient_counts_across_restart(spark, sf001, dirs):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
-def test_hourly_counts_across_restart(spark, sf001, dirs):
+@pytest.mark.parametrize("lateness", LATENESS)
+def test_hourly_counts_across_restart(spark, sf001, dirs, lateness):
     base, landing = dirs
     feed = spark.read.schema(RECIPE_FEED).parquet(os.path.join(sf001, "recipe_feed.parquet"))
     parts = land_parts(spark, feed, "source_pos", landing, os.path.join(base, "staging"))
     root = os.path.join(base, "out")
-    run_twice(spark, landing, parts, RECIPE_FEED, fs.start_hourly_counts, root)
+
+    def start(stream, out):
+        return fs.start_hourly_counts(stream, out, lateness=lateness)
+
+    run_twice(spark, landing, parts, RECIPE_FEED, start, root)
     got = fs.hourly_counts(spark, root)
     want = feed.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
         F.count_distinct("source_seq", "source_pos").alias("n_records"),
@@ -79,12 +93,17 @@ def test_hourly_counts_across_restart(spark, sf001, dirs):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
-def test_measure_conversion_across_restart(spark, sf001, dirs):
+@pytest.mark.parametrize("lateness", LATENESS)
+def test_measure_conversion_across_restart(spark, sf001, dirs, lateness):
     base, landing = dirs
     feed = spark.read.schema(RECIPE_FEED).parquet(os.path.join(sf001, "recipe_feed.parquet"))
     parts = land_parts(spark, feed, "source_seq", landing, os.path.join(base, "staging"))
     root = os.path.join(base, "out")
-    run_twice(spark, landing, parts, RECIPE_FEED, fs.start_measure_conversion, root)
+
+    def start(stream, out):
+        return fs.start_measure_conversion(stream, out, lateness=lateness)
+
+    run_twice(spark, landing, parts, RECIPE_FEED, start, root)
     got = spark.read.parquet(os.path.join(root, "rows"))
     slots = records.slot_unpivot(records.distinct_records(feed), [*records.RECORD_KEY, "idDrink"])
     want = with_conversion(slots, "measure", "measurement").select(
