@@ -134,3 +134,28 @@ def test_drinks_load_late_responses_decide_by_request_time(spark, sf001, dirs):
     assert normalise(rejects.select("request_id").collect()) == normalise(
         resp.failed_responses(responses).select("request_id").collect()
     )
+
+
+def test_hourly_counts_ignore_rows_later_than_the_lateness(spark, sf001, dirs):
+    base, landing = dirs
+    feed = spark.read.schema(RECIPE_FEED).parquet(os.path.join(sf001, "recipe_feed.parquet"))
+    recent = feed.where(F.dayofmonth("fetched_at") >= 29)
+    old = feed.where(F.dayofmonth("fetched_at") <= 2)
+    staging = os.path.join(base, "staging")
+    files = []
+    for name, part in [("recent", recent), ("old", old)]:
+        part.coalesce(1).write.parquet(os.path.join(staging, name))
+        files.append(glob.glob(os.path.join(staging, name, "*.parquet"))[0])
+    root = os.path.join(base, "out")
+    for f in files:
+        drop_in([f], landing)
+        stream = fs.read_stream(spark, landing, RECIPE_FEED, files_per_batch=1)
+        fs.wait(fs.start_hourly_counts(stream, root, lateness="1 hour"))
+    got = fs.hourly_counts(spark, root)
+    want = recent.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
+        F.count_distinct("source_seq", "source_pos").alias("n_records"),
+        F.count_distinct("source_seq").alias("n_requests"),
+        F.count_distinct("search_key").alias("n_keys"),
+    )
+    assert old.count() > 0
+    assert normalise(got.collect()) == normalise(want.collect())
