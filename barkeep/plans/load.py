@@ -19,6 +19,8 @@ everything after it, which leaves the same tables as one uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -33,8 +35,16 @@ TABLES = ["drinks", "ingredients", "measurements"]
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """Identifies the input of a load by the files it reads."""
-    return "|".join(sorted(df.inputFiles()))
+    """Identifies the input of a load by the files it reads: a SHA-256 of their sorted paths.
+
+    A fixed-size digest, since it is stored in the metadata of every output
+    file and a large feed can consist of very many files.
+    """
+    digest = hashlib.sha256()
+    for path in sorted(df.inputFiles()):
+        digest.update(path.encode("utf-8"))
+        digest.update(b"\n")
+    return digest.hexdigest()
 
 
 STEP_KEY = "barkeep.load.step"
