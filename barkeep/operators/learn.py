@@ -184,20 +184,18 @@ def category_classifier(train: DataFrame, model_path: str | None = None, vocab_s
     category, strong regularisation wins and the model falls back to the
     class priors instead of fitting noise.
     """
+    vectorize = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=2.0, binary=True)
     lr = LogisticRegression(maxIter=50, family="multinomial")
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.1, 0.5, 2.0, 10.0, 50.0]).build()
+    # The vocabulary is part of the validated estimator, so it is learnt from the training part only.
     select = TrainValidationSplit(
-        estimator=lr,
+        estimator=Pipeline(stages=[vectorize, lr]),
         estimatorParamMaps=grid,
         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
         trainRatio=0.8,
         seed=7,
     )
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=2.0, binary=True),
-        select,
-    ]
-    return _fit_labelled(stages, train, model_path)
+    return _fit_labelled([select], train, model_path)
 
 
 def recipe_clusters(basket_df: DataFrame, k: int = 8, seed: int = 7, model_path: str | None = None) -> DataFrame:
