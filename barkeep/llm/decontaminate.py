@@ -25,7 +25,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.llm.tables import read_table
+from barkeep.llm.tables import landed_ids, read_table
 from barkeep.session import cut_lineage
 
 #: Words are runs of digits, lower-case letters and anything beyond ASCII; this is what lies between them.
@@ -175,9 +175,9 @@ def contamination_report(docs: DataFrame, items: DataFrame, **options) -> DataFr
 def clean_documents(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark window, with their columns as they are."""
     doc_id, text = options.get("doc_id", "doc_id"), options.get("text", "text")
-    hits = benchmark_spans(docs, items, **options).select(
-        F.col("doc_id").alias("_hit_id"), F.col("text_key").alias("_hit_key")).distinct()
-    same = docs[doc_id].eqNullSafe(hits["_hit_id"]) & (F.xxhash64(docs[text]) == hits["_hit_key"])
+    hits = landed_ids(benchmark_spans(docs, items, **options).select(
+        F.col("doc_id").alias("_hit_id"), F.col("text_key").alias("_hit_key")).distinct())
+    same = F.col(doc_id).eqNullSafe(F.col("_hit_id")) & (F.xxhash64(F.col(text)) == F.col("_hit_key"))
     return docs.join(hits, same, "left_anti")
 
 

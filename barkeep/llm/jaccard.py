@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from barkeep.llm.tables import read_table
+from barkeep.llm.tables import landed_ids, read_table
 from barkeep.operators.components import connected_components
 from barkeep.session import cut_lineage
 
@@ -225,8 +225,9 @@ def first_of_groups(docs: DataFrame, **options) -> DataFrame:
     an id all stay. Takes the options of ``shingle_groups``.
     """
     doc_id = options.get("doc_id", "doc_id")
-    groups = shingle_groups(docs, **options)
-    dropped = groups.where(F.col("component_id") < F.col("doc_id")).select(F.col("doc_id").alias("_copy_id")).distinct()
-    kept = docs.join(dropped, F.col(doc_id) == F.col("_copy_id"), "left_anti")
-    with_id = kept.where(F.col(doc_id).isNotNull()).dropDuplicates([doc_id])
-    return with_id.unionAll(kept.where(F.col(doc_id).isNull()))
+    groups = shingle_groups(docs, **options).where("doc_id is not null").groupBy(F.col("doc_id").alias("_copy_id")).agg(
+        F.max(F.col("component_id") < F.col("doc_id")).alias("_later"), F.count("*").alias("_rows"))
+    copies = landed_ids(groups.where("_later or _rows > 1"))
+    kept = docs.join(copies, F.col(doc_id) == F.col("_copy_id"), "left_anti")
+    first = docs.join(copies.where("not _later"), F.col(doc_id) == F.col("_copy_id"), "left_semi").dropDuplicates([doc_id])
+    return kept.unionAll(first)
