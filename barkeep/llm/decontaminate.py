@@ -131,7 +131,7 @@ def benchmark_spans(
 
 def _covered(spans: Column) -> Column:
     """Number of places inside any of the (start, end) spans."""
-    step = lambda acc, s: F.struct(
+    step = lambda acc, s: F.struct(
         (acc["total"] + F.greatest(s["end"] - F.greatest(s["start"], acc["upto"]), F.lit(0))).alias("total"),
         F.greatest(acc["upto"], s["end"]).alias("upto"),
     )
