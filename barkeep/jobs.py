@@ -381,7 +381,7 @@ def ingredient_association_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingredient_components(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.connected_components(cut_lineage(_baskets(spark, folder)))
+    return baskets.ingredient_components(cut_lineage(_baskets(spark, folder)))
 
 
 def ingredient_rank(spark: SparkSession, folder: str) -> DataFrame:

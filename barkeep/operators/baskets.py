@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barkeep.functions.text import fold_name
 from barkeep.operators.questions import joined_lines
 from barkeep.operators.reports import ordered_pairs
+from barkeep.operators.components import connected_components
 from barkeep.session import cut_lineage
 
 
@@ -56,41 +57,19 @@ def association_rules(basket_df: DataFrame, min_support: float = 0.01, min_confi
     )
 
 
-def _star_edges(basket_df: DataFrame) -> DataFrame:
-    """Undirected edges linking each basket's items to its smallest item.
-
-    A star per basket connects the same nodes as all pairs would, with one edge
-    per item instead of one per pair.
-    """
-    star = basket_df.select(F.col("items")[0].alias("src"), F.explode("items").alias("dst")).where(
-        F.col("src") != F.col("dst")
-    )
-    return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(basket_df: DataFrame, max_rounds: int = 100) -> DataFrame:
+def ingredient_components(basket_df: DataFrame) -> DataFrame:
     """Each name with the smallest name of its co-occurrence component and the component size.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours. Rounds are reliably checkpointed, so lineage
-    stays short and a lost executor only repeats the current round.
+    A star per basket, from its smallest name to the others, connects the same
+    names as all pairs would, with one edge per name instead of one per pair.
     """
-    nodes = basket_df.select(F.explode("items").alias("node")).distinct()
-    edges = cut_lineage(_star_edges(basket_df))
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = cut_lineage(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        changed = updated.join(labels.withColumnRenamed("label", "__old"), "node").where(
-            F.col("label") != F.col("__old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("ingredient"), F.col("label").alias("component"), "component_size"
-    )
+    nodes = basket_df.select(F.explode("items").alias("ingredient")).distinct()
+    star = basket_df.select(F.col("items")[0].alias("a"), F.explode("items").alias("b"))
+    found = connected_components(star, "a", "b")
+    labels = cut_lineage(nodes.join(found, F.col("ingredient") == F.col("node"), "left").select(
+        "ingredient", F.coalesce("component", "ingredient").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("ingredient", "component", "component_size")
 
 
 def cooccurrence_weights(basket_df: DataFrame) -> DataFrame:
@@ -101,14 +80,15 @@ def cooccurrence_weights(basket_df: DataFrame) -> DataFrame:
 
 
 def ingredient_rank(
-    basket_df: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300, check_every: int = 5
+    basket_df: DataFrame, damping: float = 0.85, tol: float = 1e-5
 ) -> DataFrame:
     """Weighted PageRank of names in the co-occurrence graph (scores sum to 1).
 
     Power iteration as joins and aggregations: each node spreads its score
     over its edges in proportion to their weight; nodes without edges spread
-    evenly over all nodes. Every ``check_every`` rounds the scores are
-    checkpointed and the change is measured.
+    evenly over all nodes. Each round's scores are checkpointed, since the next
+    round uses them several times. It ends when no score changes by more than
+    the share ``tol`` of itself.
     """
     nodes = cut_lineage(basket_df.select(F.explode("items").alias("node")).distinct())
     m = nodes.count()
@@ -122,7 +102,7 @@ def ingredient_rank(
         "node", F.col("__out").isNotNull().alias("__out"), F.lit(1.0 / m).alias("score")
     ))
     base = (1.0 - damping) / m
-    for i in range(1, max_iter + 1):
+    while True:
         contrib = edges.join(scores.select(F.col("node").alias("a"), "score"), "a").groupBy("b").agg(
             F.sum(F.col("p") * F.col("score")).alias("__c")
         )
@@ -141,12 +121,9 @@ def ingredient_rank(
                 F.col("score").alias("__prev"),
             )
         )
-        if i % check_every == 0 or i == max_iter:
-            new = cut_lineage(new)
-            delta = new.agg(F.sum(F.abs(F.col("score") - F.col("__prev")))).first()[0]
-            scores = new.drop("__prev")
-            if delta is not None and delta < tol:
-                break
-        else:
-            scores = new.drop("__prev")
+        new = cut_lineage(new)
+        change = new.agg(F.max(F.abs(F.col("score") - F.col("__prev")) / F.col("score"))).first()[0]
+        scores = new.drop("__prev")
+        if change <= tol:
+            break
     return scores.select(F.col("node").alias("ingredient"), "score")
