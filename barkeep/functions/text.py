@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Characters that count as white space, as a Java regex character-class body.
 WS = r"\t\n\x0b\f\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-ID_PATTERN = r"^[+-]?[0-9]+$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -42,11 +42,15 @@ def read_stream(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``file_glob`` with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream the Parquet files of ``folder`` matching ``file_glob`` with a declared schema.
+
+    A match can be a file or a table's folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A stream's source has to be a folder or a pattern; the brackets make one of a plain name.
+    return reader.parquet(f"{folder}/[{file_glob[0]}]{file_glob[1:]}" if file_glob[0] != "*" else f"{folder}/{file_glob}")
 
 
 def _batch_log(path: str, transform=None):

@@ -159,3 +159,12 @@ def test_hourly_counts_ignore_rows_later_than_the_lateness(spark, sf001, dirs):
     )
     assert old.count() > 0
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_a_stream_reads_a_table_of_part_files(spark, sf001, scratch_dir):
+    from barkeep import jobs
+
+    feed = spark.read.parquet(f"{sf001}/recipe_feed.parquet")
+    feed.repartition(3).write.parquet(f"{scratch_dir}/recipe_feed.parquet")
+    parts, single = (jobs.stream_hourly_fetch_counts(spark, f) for f in (scratch_dir, sf001))
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, single.collect()))
