@@ -35,33 +35,28 @@ def words_in(text: str | None) -> set[str]:
     return words | {w[:n] + "-" for w in words for n in range(3, min(len(w), 9))}
 
 
-def telling_words(positive: list[set[str]], unlabelled: list[set[str]], prior: float, most: int = 300,
-                  least: float = 4.5) -> list[str]:
+def telling_words(counts: DataFrame, n_p: int, n_u: int, prior: float, most: int = 300, least: float = 4.5) -> list[str]:
     """The ``most`` words that set positives apart best.
 
-    A word needs a share in positives that lies ``least`` standard errors above
-    its share in all text, and a text with it has to be toxic in seven
-    cases of ten: ``prior`` times the ratio of the shares is that likelihood.
+    ``counts`` has the texts with each ``word`` among ``n_p`` positives (``p``)
+    and ``n_u`` unlabelled ones (``u``). A word needs a share in positives that
+    lies ``least`` standard errors above its share in all text, and a text with
+    it has to be toxic in seven cases of ten: ``prior`` times the ratio of the
+    shares is that likelihood.
     """
-    p, u = (Counter(w for words in docs for w in words) for docs in (positive, unlabelled))
-    n_p, n_u = len(positive), len(unlabelled)
-    scored = []
-    for word, count in p.items():
-        in_p, in_u = count / n_p, u[word] / n_u
-        pooled = (count + u[word] + 1) / (n_p + n_u + 2)
-        z = (in_p - in_u) / np.sqrt(pooled * (1 - pooled) * (1 / n_p + 1 / n_u))
-        if count > 1 and z >= least and prior * in_p >= 0.7 * in_u:
-            scored.append((-z, word))
-    return [word for _, word in sorted(scored)[:most]]
-
-
-def presence(docs: list[set[str]], vocabulary: list[str]) -> np.ndarray:
-    place = {w: i for i, w in enumerate(vocabulary)}
-    out = np.zeros((len(docs), len(vocabulary) + 1), dtype=np.float32)
+    in_p, in_u = F.col("p") / n_p, F.col("u") / n_u
+    pooled = (F.col("p") + F.col("u") + 1) / (n_p + n_u + 2)
+    z = (in_p - in_u) / F.sqrt(pooled * (1 - pooled) * (1 / n_p + 1 / n_u))
+    best = counts.where((F.col("p") > 1) & (prior * in_p >= 0.7 * in_u)).select("word", z.alias("z")).where(F.col("z") >= least)
+    return [r.word for r in best.orderBy(F.desc("z"), "word").limit(most).collect()]
+
+
+def presence(docs: list[list[int]], width: int) -> np.ndarray:
+    """A row per text with 1 at the places of its words, and at the last place for the offset."""
+    out = np.zeros((len(docs), width + 1), dtype=np.float32)
     out[:, -1] = 1
-    for row, words in enumerate(docs):
-        for word in words & place.keys():
-            out[row, place[word]] = 1
+    for row, places in enumerate(docs):
+        out[row, places] = 1
     return out
 
 
@@ -88,9 +83,9 @@ def fit_nnpu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, *, step
 class ToxicityModel:
     """Word weights and the offset."""
 
-    def __init__(self, positive: list[set[str]], unlabelled: list[set[str]], prior: float):
-        vocabulary = telling_words(positive, unlabelled, prior)
-        w = fit_nnpu(presence(positive, vocabulary), presence(unlabelled, vocabulary), prior)
+    def __init__(self, vocabulary: list[str], positive: list[list[int]], unlabelled: list[list[int]], prior: float):
+        """``positive`` and ``unlabelled`` give the places in ``vocabulary`` of the words of each text."""
+        w = fit_nnpu(presence(positive, len(vocabulary)), presence(unlabelled, len(vocabulary)), prior)
         self.weights, self.offset = dict(zip(vocabulary, w[:-1].tolist(), strict=True)), float(w[-1])
 
     def score(self, texts: list[str | None]) -> np.ndarray:
@@ -98,9 +93,13 @@ class ToxicityModel:
         return sigmoid(np.array([self.offset + sum(self.weights[w] for w in words_in(t) & known) for t in texts]))
 
 
-def _word_lists(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _word_counts(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in rows:
-        yield pd.DataFrame({"words": [sorted(words_in(t)) for t in batch["text"]], "kind": batch["kind"]})
+        for at in range(0, len(batch), 500):
+            some = batch.iloc[at:at + 500]
+            p, u = (Counter(w for t in some["text"][some["kind"] == kind] for w in words_in(t)) for kind in (1, 0))
+            words = list(p.keys() | u.keys())
+            yield pd.DataFrame({"word": words, "p": [p[w] for w in words], "u": [u[w] for w in words]})
 
 
 def fitted_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, *, positives: int = 5000, unlabelled: int = 15000,
@@ -118,11 +117,20 @@ def fitted_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, *, posit
     ids = docs.where(usable).select(F.col(doc_id).alias("any_id")).orderBy(F.xxhash64(F.lit(3), "any_id"), "any_id").limit(unlabelled)
     others = docs.select(F.col(doc_id).alias("any_id"), text).join(F.broadcast(ids.distinct()), "any_id")
     sample = confirmed.select("text", F.lit(1).alias("kind")).unionAll(others.select(text, F.lit(0)))
-    rows = sample.mapInPandas(_word_lists, "words array<string>, kind int").collect()
-    by_kind = [[set(r.words) for r in rows if r.kind == kind] for kind in (0, 1)]
-    if not all(by_kind):
+    counts = sample.mapInPandas(_word_counts, "word string, p long, u long").groupBy("word").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
+    sizes = {r.kind: r["count"] for r in sample.groupBy("kind").count().collect()}
+    if len(sizes) < 2:
         return None
-    return ToxicityModel(by_kind[1], by_kind[0], float(np.clip(toxic / n, 0.001, 0.9)))
+    prior = float(np.clip(toxic / n, 0.001, 0.9))
+    vocabulary = telling_words(counts, sizes[1], sizes[0], prior)
+    place = {w: i for i, w in enumerate(vocabulary)}
+
+    def places(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            yield pd.DataFrame({"places": [[place[w] for w in words_in(t) & place.keys()] for t in batch["text"]], "kind": batch["kind"]})
+
+    found = sample.mapInPandas(places, "places array<int>, kind int").collect()
+    return ToxicityModel(vocabulary, [r.places for r in found if r.kind], [r.places for r in found if not r.kind], prior)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, *, text: str = "text", score: str = "score") -> DataFrame:
