@@ -182,6 +182,17 @@ def test_base_scores_and_known_words(docs):
     assert all(r.score < 0 for r in got)
 
 
+def test_words_in_their_usual_place_are_likelier(spark):
+    """Every made-up word is equally frequent; only the order tells the two new texts apart."""
+    usual, words = "red fox runs over the old stone bridge", 8
+    rows = [(i, " ".join((usual.split() * 2)[i % words:i % words + words])) for i in range(80)]
+    rows += [(100, usual), (101, " ".join(sorted(usual.split())))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in suffix_tree.score_documents(docs, F.col("doc_id") < 100).collect()}
+    assert abs(got[100].base_score - got[101].base_score) < 1e-9
+    assert got[100].score > got[100].base_score + 4 > got[101].score
+
+
 def test_chunks_survive_insertions(spark):
     rng = random.Random(4)
     text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
