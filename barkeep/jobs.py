@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barkeep.functions.text import fold_name
 from barkeep.operators import baskets, entities, fetch_reports, keys, learn, questions, records, reports, similarity
 from barkeep.plans import load, maintenance
+from barkeep.plans.stores import NamedStore
 from barkeep.schema import FEED_RESPONSES, RECIPE_FEED
 from barkeep.session import cut_lineage, new_work_dir
 from barkeep.sources import fetch
@@ -324,16 +325,53 @@ def append_to_store(spark: SparkSession, folder: str, store_root: str) -> DataFr
     """
     store = Store(*(spark.read.parquet(f"{store_root}/{t}") for t in ["drinks", "ingredients", "measurements"]))
     appended = maintenance.append_feed(read_feed(spark, folder), store)
-    staged = new_work_dir(spark, "append-staging")
-    for name in ["drinks", "ingredients", "measurements", "rejected"]:
-        getattr(appended, name).write.parquet(f"{staged}/{name}")
-    landed = maintenance.Appended(
-        *(spark.read.parquet(f"{staged}/{t}") for t in ["drinks", "ingredients", "measurements", "rejected"])
-    )
+    landed = maintenance.stage_appended(appended, new_work_dir(spark, "append-staging"))
     maintenance.write_appended(landed, store_root)
     return maintenance.append_report(landed)
 
 
+def _new_store(spark: SparkSession) -> NamedStore:
+    root = new_work_dir(spark, "store")
+    return NamedStore(spark, "barkeep_" + root.rsplit("-", 1)[-1], root)
+
+
+def store_roundtrip(spark: SparkSession, folder: str, store: NamedStore | None = None) -> DataFrame:
+    """Load the landed feed into ``store`` (by default a new one) twice and read the recipes back.
+
+    A load replaces what was there, so both readings have to be equal; a
+    difference raises an error.
+    """
+    store = store or _new_store(spark)
+    feed = read_feed(spark, folder)
+    store.load(feed)
+    first = cut_lineage(store.recipes())
+    store.load(feed)
+    second = cut_lineage(store.recipes())
+    if not (first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()):
+        raise RuntimeError(f"loading the same feed again changed the tables of {store.database}")
+    return second
+
+
+def store_reset(spark: SparkSession, folder: str, store: NamedStore | None = None) -> DataFrame:
+    """Table sizes of ``store`` after a load, a drop, a recreate and an append of the raw responses' records.
+
+    Shows that dropping clears the tables for good. What ``store`` held before
+    is replaced; by default it is a new one.
+    """
+    store = store or _new_store(spark)
+    store.load(read_feed(spark, folder))
+    stages = [("loaded", store.sizes())]
+    store.drop()
+    stages.append(("dropped", store.sizes()))
+    store.create()
+    stages.append(("recreated", store.sizes()))
+    records = cut_lineage(resp.decode_envelopes(read_responses(spark, folder)))
+    store.append(load.responses_as_feed(records), new_work_dir(spark, "append-staging"))
+    stages.append(("appended", store.sizes()))
+    rows = [(stage, *sizes.values()) for stage, sizes in stages]
+    return spark.createDataFrame(rows, "stage string, n_drinks long, n_ingredients long, n_measurements long")
+
+
 def upsert_drinks_by_modified(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the stored drinks by modification date; write the merged table."""
     root = new_work_dir(spark, "upsert")
