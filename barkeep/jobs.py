@@ -314,18 +314,19 @@ def finish_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return load.load_counts(spark, root)
 
 
-def append_to_store(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+def append_to_store(spark: SparkSession, folder: str, store_root: str, staging: str | None = None) -> DataFrame:
     """Append ``folder``'s landed feed to the store at ``store_root``; report the appended drinks.
 
     ``store_root`` holds the ``drinks``, ``ingredients`` and ``measurements``
     folders of a load. The new rows are computed against the store, staged
     once (so ids cannot shift between computing and writing), then appended;
     stored rows are not rewritten. Records whose id is already stored are
-    written to ``store_root/append_rejects``.
+    written to ``store_root/append_rejects``. Name a new ``staging`` folder to
+    be able to complete a stopped append: repeat the call with the same one.
     """
     store = Store(*(spark.read.parquet(f"{store_root}/{t}") for t in ["drinks", "ingredients", "measurements"]))
     appended = maintenance.append_feed(read_feed(spark, folder), store)
-    landed = maintenance.stage_appended(appended, new_work_dir(spark, "append-staging"))
+    landed = maintenance.stage_appended(appended, staging or new_work_dir(spark, "append-staging"))
     maintenance.write_appended(landed, store_root)
     return maintenance.append_report(landed)
 

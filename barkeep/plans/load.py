@@ -58,7 +58,7 @@ def _tagged(df: DataFrame, step: str, fingerprint: str) -> DataFrame:
     return df.select(F.col(first).alias(first, metadata=meta), *rest)
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def committed(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a ``_SUCCESS`` file (resolved by listing; no job runs)."""
     try:
         spark.read.text(f"{folder}/_SUCCESS")
@@ -71,7 +71,7 @@ def finished_steps(spark: SparkSession, root: str, fingerprint: str) -> set[str]
     """Leading steps that committed their output for this input."""
     done = set()
     for step in STEPS:
-        if not _committed(spark, f"{root}/{step}"):
+        if not committed(spark, f"{root}/{step}"):
             break
         meta = spark.read.parquet(f"{root}/{step}").schema.fields[0].metadata
         if meta.get(STEP_KEY) != step or meta.get(INPUT_KEY) != fingerprint:
