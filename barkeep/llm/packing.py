@@ -70,20 +70,23 @@ class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
     Such a tokenizer never merges across a space that follows something other
-    than white space, nor between a letter or digit and a mark like a comma.
-    So texts are cut at spaces, pieces not seen before are cut again at marks,
-    and the ids of the parts are put together. The ids of known pieces are
+    than white space, nor between a letter or digit and a mark like a comma,
+    nor after a single newline (in a run of white space the last character
+    depends on what follows). So texts are cut at spaces, pieces not seen
+    before are cut again at marks, and the ids of the parts are put together.
+    A text that names an added token, such as a special one, is encoded whole:
+    the name gets its own id and parts the text. The ids of known pieces are
     kept: when ``KEPT`` are known they become the old generation, from which
     those still in use return.
     """
 
     AT_SPACES = re.compile(r"(?<=\S)(?= )")
-    AT_MARKS = re.compile(r"(?<=[^\W_])(?=[.,;:!?|*$%&#\n])|(?<=\n)(?=[^\W_])")
+    AT_MARKS = re.compile(r"(?<=[^\W_])(?=[.,;:!?|*$%&#\n])|(?<=\S\n)(?=[^\W_])")
     KEPT = 600_000
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -109,10 +112,14 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Per text its ids and the end id, as unsigned 32-bit integers; null is empty text."""
-        cut = [self._pieces(text) if text else [] for text in texts]
+        named = [i for i, text in enumerate(texts) if text and any(name in text for name in self.names)]
+        whole = self.tokenizer.encode_batch_fast([texts[i] for i in named], add_special_tokens=False)
+        apart = {i: array("I", e.ids).tobytes() for i, e in zip(named, whole, strict=True)}
+        cut = [self._pieces(text) if text and i not in apart else [] for i, text in enumerate(texts)]
         self._learn(set().union(*cut))
         end = END_ID.to_bytes(4, "little")
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, pieces), end]), dtype="<u4") for pieces in cut]
+        return [np.frombuffer(b"".join([apart.get(i, b""), *map(self.known.__getitem__, pieces), end]), dtype="<u4")
+                for i, pieces in enumerate(cut)]
 
 
 @cache

@@ -100,6 +100,8 @@ def test_packed_tokens_round_trip(docs, spark):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     odd = ["a  b", "a \nb", "don't  stop.\n\n\nNow,then", "x ² 10½ ‘’", "tab\t here", " lead", "trail "]
+    odd += [f"end{before}{newlines * chr(10)}{after}" for newlines in range(1, 6) for before in ("", ".", " ", "\t", "\r") for after in ("Foo", "7", " x", "")]
+    odd += ["one<|endoftext|>two", "one \n\n<|endoftext|>  two, three\n\nfour", "<|endoftext|>", "<|endoftext |>"]  # made up for the test
     encoder = packing.PieceEncoder(tokenizer.to_str())
     for text, ids in zip(odd, encoder.encode(odd), strict=True):
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
