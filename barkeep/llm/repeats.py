@@ -8,7 +8,10 @@ else goes. The strings are found on a Burrows-Wheeler transform:
    have equal anchors, so windows are compared only with those of the same
    anchor, and anchors that occur once (most of them) settle theirs. The
    windows of one anchor are neighbours; together they make a *span* of text.
-   Equal spans are counted and compared once.
+   Equal spans are counted and compared once. An anchor with more text than a
+   block may hold, such as a line common to many documents, is not searched as
+   one: its windows are routed again, by a digest of all their bytes, so that
+   only equal windows meet and counting them is enough.
 2. **Search.** The spans of many anchors are put in a block of bounded size,
    and its transform is built. Starting from the empty string, intervals of the
    transform are extended backwards by one byte at a time, breadth first. A
@@ -24,6 +27,7 @@ A window never reaches over the end of a document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -87,6 +91,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Starts of the suffixes in the order of their first ``depth`` symbols, by prefix doubling."""
     n = len(symbols)
+    if n > BLOCK:
+        raise ValueError(f"{n} symbols in a block that holds {BLOCK}")
     bits = np.uint64(21)
     place = np.arange(n, dtype=np.uint64)
     padded = np.concatenate([symbols.astype(np.uint64), np.zeros(3, dtype=np.uint64)])
@@ -167,11 +173,42 @@ def repeated_ranges(spans: list[bytes], copies: np.ndarray, length: int) -> list
 KEY = ["doc_id", "text_key"]
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def distinct_spans(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("span_key").agg(F.first("anchor").alias("anchor"), F.first("span").alias("span"), F.count("*").alias("copies"))
+
+
+def repeated_windows(distinct: DataFrame, length: int) -> DataFrame:
+    """(``span_key``, ``covered``) as from a block search, by counting equal windows; for anchors of any size."""
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), 200):
+                some = batch.iloc[begin:begin + 200]
+                n = some["span"].map(len).to_numpy() - length + 1
+                yield pd.DataFrame({
+                    "span_key": np.repeat(some["span_key"].to_numpy(), n), "copies": np.repeat(some["copies"].to_numpy(), n),
+                    "at": np.concatenate([np.arange(k) for k in n]),
+                    "window": [blake2b(span[i:i + length], digest_size=16).digest() for span, k in zip(some["span"], n, strict=True)
+                               for i in range(k)]})
+
+    def covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            runs = [merged_ranges(np.column_stack([at, at + length])).ravel() for at in batch["places"]]
+            yield pd.DataFrame({"span_key": batch["span_key"], "covered": runs})
+
+    windows = distinct.select("span_key", "span", "copies").mapInPandas(
+        digests, "span_key long, copies long, at long, window binary")
+    repeated = cut_lineage(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"))
+    places = windows.join(repeated, "window").groupBy("span_key").agg(F.collect_list("at").alias("places"))
+    return places.mapInPandas(covered, "span_key long, covered array<long>")
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4) -> DataFrame:
     """(``doc_id``, ``text_key``, ``ranges``): the covered byte ranges of each text, possibly overlapping.
 
     ``docs`` has ``doc_id``, ``text_key`` and ``text``. Rows equal in all of
     them are separate places. Texts without a repeated string have no row.
+    The windows of anchors with more than ``most`` symbols are counted one by one.
     """
     spark = docs.sparkSession
 
@@ -205,8 +242,11 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     (candidates.mapInPandas(cut, "doc_id long, text_key long, anchor long, first long, span binary")
      .withColumn("span_key", F.xxhash64("anchor", "span")).write.option("compression", "zstd").parquet(target))
     spans = spark.read.parquet(target)
-    distinct = spans.groupBy("span_key").agg(F.first("anchor").alias("anchor"), F.first("span").alias("span"), F.count("*").alias("copies"))
-    size = spans.agg(F.sum(F.octet_length("span") + 1)).first()[0] or 0
+    sizes = cut_lineage(spans.groupBy("anchor").agg(F.sum(F.octet_length("span") + 1).alias("size")))
+    size = sizes.agg(F.sum("size")).first()[0] or 0
+    large = sizes.where(F.col("size") > most).select("anchor")
+    any_large = not large.isEmpty()
+    distinct = distinct_spans(spans.join(F.broadcast(large), "anchor", "left_anti") if any_large else spans)
     blocks = max(1, size // (BLOCK // 4))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
@@ -226,6 +266,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     found = (distinct.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
              .groupBy("block").applyInPandas(search, "span_key long, covered array<long>").where(F.size("covered") > 0))
+    if any_large:
+        found = found.unionAll(repeated_windows(distinct_spans(spans.join(F.broadcast(large), "anchor", "left_semi")), length))
     moved = F.transform("covered", lambda place: place + F.col("first"))
     return (spans.select(*KEY, "first", "span_key").join(found, "span_key")
             .groupBy(*KEY).agg(F.flatten(F.collect_list(moved)).alias("ranges")))
@@ -240,15 +282,17 @@ def merged_ranges(flat: np.ndarray) -> np.ndarray:
     return np.column_stack([pairs[first, 0], upto[np.append(np.flatnonzero(first)[1:] - 1, len(pairs) - 1)]])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4, doc_id: str = "doc_id",
+                   text: str = "text") -> DataFrame:
     """Per row ``doc_id``, ``n_bytes``, the ``removed`` runs (start, end, ...) and the bytes left, ``kept``.
 
     Texts count as UTF-8 bytes, null as empty; what is left may end inside a
     character. All copies of a string go, the first one too. Rows may repeat.
+    ``most`` is as in ``repeated_spans``.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     plain = plain.withColumn("text_key", F.xxhash64("text"))
-    ranges = repeated_spans(plain, length).select(F.col("doc_id").alias("at_id"), F.col("text_key").alias("at_key"), "ranges")
+    ranges = repeated_spans(plain, length, most=most).select(F.col("doc_id").alias("at_id"), F.col("text_key").alias("at_key"), "ranges")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -41,7 +41,8 @@ def docs(spark):
     return spark.createDataFrame(rows + [rows[12]], DOCS)
 
 
-def test_repeated_strings(docs):
+@pytest.mark.parametrize("most", [repeats.BLOCK // 4, 0])
+def test_repeated_strings(docs, most):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i:i + 200] for _, t in rows for i in range(len(t) - 199))
     want = Counter()
@@ -51,10 +52,27 @@ def test_repeated_strings(docs):
             if seen[t[i:i + 200]] > 1:
                 gone[i:i + 200] = True
         want[doc_id, len(t), hashlib.sha256(np.frombuffer(t, np.uint8)[~gone].tobytes()).hexdigest()] += 1
-    got = repeats.remove_repeats(docs).select("doc_id", "n_bytes", F.sha2("kept", 256))
+    got = repeats.remove_repeats(docs, most=most).select("doc_id", "n_bytes", F.sha2("kept", 256))
     assert Counter(map(tuple, got.collect())) == want
 
 
+def test_line_shared_in_very_many_surroundings(spark):
+    """One made-up line in 12,000 texts; only the last two also share what follows it."""
+    rng = random.Random(6)
+    noise = lambda n: rng.randbytes(n // 2).hex()
+    line = "-" + noise(148) + "-"
+    texts = [noise(160) + line + noise(160) for _ in range(12_000)]
+    texts[-2:] = [noise(160) + before + line + "=" * 60 + after + noise(100) for before, after in ("xy", "yx")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: list(r.removed) for r in repeats.remove_repeats(docs).where(F.size("removed") > 0).collect()}
+    assert got == {11_998: [161, 371], 11_999: [161, 371]}
+
+
+def test_too_large_block_is_an_error():
+    with pytest.raises(ValueError, match="symbols in a block"):
+        repeats.sorted_suffixes(np.zeros(repeats.BLOCK + 1, dtype=np.uint16), 4)
+
+
 @pytest.mark.parametrize("length", [3, 6])
 def test_interval_expansion(length):
     rng = random.Random(length)
