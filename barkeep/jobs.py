@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each reads the tables in ``folder`` and answers one question.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds
-``recipe_feed``, ``feed_responses`` and the ``stored_*`` tables as Parquet, and
-returns a DataFrame; ``finish_load`` and ``append_to_store`` also take the
+``recipe_feed``, ``feed_responses``, ``search_replies`` and the ``stored_*`` tables
+as Parquet, and returns a DataFrame; ``finish_load`` and ``append_to_store`` also take the
 folder they complete or append to, and ``fetch_feed`` takes a URL template
 instead of a folder. Jobs that write (loads, exports, streams) put their
 output under the session's checkpoint dir and return what they wrote.
@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.functions.text import fold_name
-from barkeep.operators import baskets, entities, fetch_reports, keys, learn, questions, records, reports, similarity
+from barkeep.operators import baskets, entities, fetch_reports, history, keys, learn, questions, records, repair, reports, similarity
 from barkeep.plans import load, maintenance
-from barkeep.plans.stores import NamedStore
+from barkeep.plans.stores import LISTS, NamedStore
+from barkeep.plans.versions import VersionedStore
 from barkeep.schema import FEED_RESPONSES, RECIPE_FEED
 from barkeep.session import cut_lineage, new_work_dir
 from barkeep.sources import fetch
 from barkeep.sources import responses as resp
-from barkeep.sources.tables import Store, read_feed, read_responses
+from barkeep.sources.tables import Store, read_feed, read_responses, read_table
 from barkeep.streaming import feed_streams
 
 
@@ -76,6 +77,10 @@ def measurement_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return entities.measurement_bridge(slots, entities.ingredient_dictionary(slots))
 
 
+def drink_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.drink_version_history(read_feed(spark, folder))
+
+
 def measure_to_grams(spark: SparkSession, folder: str) -> DataFrame:
     return reports.measure_to_grams(read_feed(spark, folder))
 
@@ -93,6 +98,36 @@ def fetch_feed(spark: SparkSession, url_template: str, keys: list[str] | None =
     return fetch.fetch_and_land(spark, url_template, new_work_dir(spark, "fetch"), keys, **options)
 
 
+def _replayed(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Request every key of ``search_replies`` once, land the answers below ``root``, report the failed keys there."""
+    replies = read_table(spark, folder, "search_replies")
+    landed = fetch.land(fetch.replay_responses(replies, replies), f"{root}/responses")
+    resp.failed_responses(landed).write.parquet(f"{root}/failed_keys")
+    return landed
+
+
+def keyed_fetch_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a whole fetch against stored answers: what came back for each key, and whether it can be used."""
+    landed = _replayed(spark, folder, new_work_dir(spark, "fetch"))
+    return resp.with_envelope(landed).select("search_key", "status", "verdict", "n_records", "body")
+
+
+def fetch_into_named_store(spark: SparkSession, folder: str, store: NamedStore | None = None) -> DataFrame:
+    """Fetch all keys and load the records into a store that holds an earlier load, which they replace.
+
+    ``store`` is a new one by default. The answers and the failed keys stay
+    next to its tables, in a folder of this run; rejected records and the
+    table sizes in ``rejects`` and ``counts``.
+    """
+    store = store or _new_store(spark)
+    store.load(read_feed(spark, folder))
+    run = f"{store.root}/fetches/{new_work_dir(spark, 'run').rsplit('-', 1)[-1]}"
+    landed = _replayed(spark, folder, run)
+    store.load(load.fetched_feed(landed))
+    load.load_counts(spark, store.root, spark.read.parquet(f"{run}/failed_keys")).write.parquet(f"{run}/counts")
+    return store.recipes().select("drink_id", "drink_name", "date_modified", *LISTS)
+
+
 # Raw responses of a fetch run
 
 
@@ -278,6 +313,11 @@ def recipes_from_pantry(spark: SparkSession, folder: str) -> DataFrame:
     return reports.recipes_from_pantry(s.drinks, s.measurements, s.ingredients)
 
 
+def pantry_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    s = _store(spark, folder)
+    return reports.pantry_next_purchase(s.drinks, s.measurements, s.ingredients)
+
+
 def approx_distinct_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     s = _store(spark, folder)
     return reports.approx_distinct_ingredients(s.drinks, s.measurements, s.ingredients)
@@ -373,12 +413,28 @@ def store_reset(spark: SparkSession, folder: str, store: NamedStore | None = Non
     return spark.createDataFrame(rows, "stage string, n_drinks long, n_ingredients long, n_measurements long")
 
 
-def upsert_drinks_by_modified(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed into the stored drinks by modification date; write the merged table."""
-    root = new_work_dir(spark, "upsert")
-    merged = maintenance.upsert_drinks(read_feed(spark, folder), _store(spark, folder).drinks)
-    merged.write.parquet(f"{root}/drinks")
-    return spark.read.parquet(f"{root}/drinks")
+def upsert_drinks_by_modified(spark: SparkSession, folder: str, store: VersionedStore | None = None) -> DataFrame:
+    """Merge the feed into the stored drinks by modification date; replace the drinks table of ``store``."""
+    store = store or VersionedStore(spark, new_work_dir(spark, "upsert"))
+    store.commit(drinks=maintenance.upsert_drinks(read_feed(spark, folder), _store(spark, folder).drinks))
+    return store.table("drinks")
+
+
+def merge_feed_into_store(spark: SparkSession, folder: str, store: VersionedStore | None = None) -> DataFrame:
+    """Bring drinks, ingredients and lines up to date with the feed, in one commit; every line of the merged drinks."""
+    store = store or VersionedStore(spark, new_work_dir(spark, "merge"))
+    merged = maintenance.merge_feed(read_feed(spark, folder), _store(spark, folder))
+    store.commit(drinks=merged.drinks, ingredients=merged.ingredients, measurements=merged.measurements)
+    return reports.numbered_lines(store.tables())
+
+
+def repair_stored_tables(spark: SparkSession, folder: str, store: VersionedStore | None = None) -> DataFrame:
+    """Clean the stored dictionary and lines, in one commit with the quarantined lines; the lines that stay."""
+    store = store or VersionedStore(spark, new_work_dir(spark, "repair"))
+    repaired = repair.repair_tables(_store(spark, folder))
+    store.commit(ingredients=repaired.ingredients, measurements=repaired.measurements, quarantine=repaired.quarantine)
+    lines = store.table("measurements").join(store.table("ingredients"), "ingredient_id", "left")
+    return lines.select("measurement_id", "drink_id", "ingredient_id", "ingredient_name", "measurement", "original_measurement")
 
 
 def feed_change_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from barkeep.functions.measures import with_conversion, with_conversion_by_text
 from barkeep.functions.text import fold_name, is_blank, split_tags, strip_ws
 from barkeep.operators.questions import joined_lines
 from barkeep.schema import DEFAULT_SPEC, FeedSpec
+from barkeep.sources.tables import Store
 
 LANGUAGES = [
     ("en", "instructions"),
@@ -365,17 +366,21 @@ def recipes_excluding(
     return drinks.select("drink_id", "drink_name").join(kept, "drink_id").select("drink_id", "drink_name", "n_lines")
 
 
-def recipes_from_pantry(
-    drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame, pantry: list[str] | None = None
-) -> DataFrame:
-    """Drinks whose every line is a known ingredient whose folded name is in the pantry."""
+def _pantry_lines(measurements: DataFrame, ingredients: DataFrame, pantry: list[str] | None) -> DataFrame:
+    """(``drink_id``, folded name ``__norm``, ``__in``) per line; both are null for an unknown ingredient."""
     pantry = DEFAULT_PANTRY if pantry is None else pantry
-    spark = drinks.sparkSession
+    spark = ingredients.sparkSession
     wanted = spark.createDataFrame([(p,) for p in pantry], "name string").select(fold_name("name").alias("__norm"))
     names = ingredients.select("ingredient_id", fold_name("ingredient_name").alias("__norm"))
     flagged = names.join(F.broadcast(wanted.distinct().withColumn("__in", F.lit(True))), "__norm", "left")
-    lines = measurements.select("drink_id", "ingredient_id").join(flagged, "ingredient_id", "left")
-    per_drink = lines.groupBy("drink_id").agg(
+    return measurements.select("drink_id", "ingredient_id").join(flagged, "ingredient_id", "left")
+
+
+def recipes_from_pantry(
+    drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame, pantry: list[str] | None = None
+) -> DataFrame:
+    """Drinks whose every line is a known ingredient whose folded name is in the pantry."""
+    per_drink = _pantry_lines(measurements, ingredients, pantry).groupBy("drink_id").agg(
         F.bool_and(F.coalesce(F.col("__in"), F.lit(False))).alias("__ok"),
         F.count_distinct("__norm").alias("n_distinct"),
     )
@@ -383,6 +388,24 @@ def recipes_from_pantry(
     return drinks.select("drink_id", "drink_name").join(makeable, "drink_id").select("drink_id", "drink_name", "n_distinct")
 
 
+def pantry_next_purchase(
+    drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame, pantry: list[str] | None = None
+) -> DataFrame:
+    """For each ingredient that is the only one missing for some drinks, how many drinks it would make possible.
+
+    A drink lacks exactly one ingredient if its smallest and its largest
+    missing name are the same, so no list of names is kept per drink. A line
+    with an unknown ingredient rules its drink out.
+    """
+    missing = F.when(F.col("__in").isNull(), F.col("__norm"))
+    per_drink = _pantry_lines(measurements, ingredients, pantry).groupBy("drink_id").agg(
+        F.min(missing).alias("ingredient"), F.max(missing).alias("__last"), F.bool_and(F.col("__norm").isNotNull()).alias("__known")
+    )
+    one_away = per_drink.where(F.col("__known") & (F.col("ingredient") == F.col("__last")))
+    stored = one_away.join(drinks.select("drink_id"), "drink_id", "left_semi")
+    return stored.groupBy("ingredient").agg(F.count("*").alias("n_drinks"))
+
+
 def approx_distinct_ingredients(
     drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame, rsd: float = 0.01
 ) -> DataFrame:
@@ -393,6 +416,13 @@ def approx_distinct_ingredients(
     )
 
 
+def numbered_lines(store: Store) -> DataFrame:
+    """The lines of every stored drink, numbered from 1 in the order of their ids."""
+    lines = known_lines(store.drinks, store.measurements).join(store.ingredients, "ingredient_id", "left")
+    line = F.row_number().over(Window.partitionBy("drink_id").orderBy("measurement_id"))
+    return lines.select("drink_id", line.alias("line"), "ingredient_name", "original_measurement", "measurement")
+
+
 def recipe_documents(drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Each drink as one nested document with its lines in measurement-id order."""
     lines = measurements.join(drinks.select("drink_id"), "drink_id", "left_semi").join(

@@ -19,7 +19,7 @@ everything after it, which leaves the same tables as one uninterrupted run.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +35,18 @@ TABLES = ["drinks", "ingredients", "measurements"]
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """Identifies the input of a load by the files it reads: a SHA-256 of their sorted paths.
+    """Identifies the input of a load by the path, size and modification time of each file it reads.
 
-    A fixed-size digest, since it is stored in the metadata of every output
-    file and a large feed can consist of very many files.
+    The files are combined where they are read, into a fixed number of digits.
+    A feed that was computed, not read from files as it is, counts as new each time.
     """
-    digest = hashlib.sha256()
-    for path in sorted(df.inputFiles()):
-        digest.update(path.encode("utf-8"))
-        digest.update(b"\n")
-    return digest.hexdigest()
+    try:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException:
+        return uuid.uuid4().hex
+    digits = F.conv(F.substring(F.sha2(F.to_json(F.struct("*")), 256), 1, 15), 16, 10).cast("decimal(38,0)")
+    n, total = files.agg(F.count("*"), F.sum(digits)).first()
+    return f"{n}-{total}"
 
 
 STEP_KEY = "barkeep.load.step"
@@ -181,6 +183,17 @@ def responses_as_feed(decoded: DataFrame) -> DataFrame:
     )
 
 
+def fetched_feed(responses: DataFrame) -> DataFrame:
+    """The records of one fetch run in the landed-feed layout, in key order.
+
+    The keys of a run are requested at the same time, so which answer came
+    first says nothing: all records get the time at which the run began.
+    """
+    began = responses.agg(F.min("requested_at").alias("began"))
+    decoded = resp.decode_envelopes(responses).drop("requested_at")
+    return responses_as_feed(decoded.join(F.broadcast(began)).withColumnRenamed("began", "requested_at"))
+
+
 def load_from_responses(
     spark: SparkSession,
     responses: DataFrame,

@@ -65,6 +65,17 @@ FEED_RESPONSES = T.StructType(
     ]
 )
 
+# Answers to be expected for each search key, to run a fetch without the service.
+SEARCH_REPLIES = T.StructType(
+    [
+        T.StructField("reply_id", T.LongType()),
+        T.StructField("search_key", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("delay_ms", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 DRINKS = T.StructType(
     [T.StructField("drink_id", T.LongType())]
     + [T.StructField(dst, T.StringType()) for _, dst in DRINK_FIELD_MAP]
@@ -92,6 +103,7 @@ MEASUREMENTS = T.StructType(
 TABLE_SCHEMAS = {
     "recipe_feed": RECIPE_FEED,
     "feed_responses": FEED_RESPONSES,
+    "search_replies": SEARCH_REPLIES,
     "stored_drinks": DRINKS,
     "stored_ingredients": INGREDIENTS,
     "stored_measurements": MEASUREMENTS,

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["recipe_feed", "feed_responses", "stored_drinks", "stored_ingredients", "stored_measurements"]
+TABLES = ["recipe_feed", "feed_responses", "search_replies", "stored_drinks", "stored_ingredients", "stored_measurements"]
 
 
 def _norm(v):

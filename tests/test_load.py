@@ -85,3 +85,17 @@ def test_upsert_keeps_untouched_rows(spark, sf001):
     assert normalise(unchanged.drop("change").collect()) == stored_rows
     updated = merged.where("change = 'updated'").alias("m").join(store.drinks.alias("s"), "drink_id")
     assert updated.where(F.col("s.date_modified").isNotNull() & (F.col("s.date_modified") >= F.col("m.date_modified"))).count() == 0
+
+
+def test_a_replaced_feed_file_is_loaded_afresh(spark, data_root, tmp_path):
+    """The file keeps its name; only its size and time tell that it is another one."""
+    whole = read_feed(spark, os.path.join(data_root, "sf0.001"))
+    loaded = []
+    for part in ["source_seq % 2 = 0", "true", "true"]:
+        whole.where(part).toPandas().to_parquet(tmp_path / "recipe_feed.parquet", coerce_timestamps="us")
+        spark.catalog.refreshByPath(str(tmp_path))
+        load.run_load(spark, read_feed(spark, str(tmp_path)), str(tmp_path / "load"), resume=True)
+        loaded.append(spark.read.parquet(str(tmp_path / "load" / "drinks")).count())
+    assert loaded[0] < loaded[1] == loaded[2] == load.records.kept_records(whole).count()
+    same = [load.input_fingerprint(read_feed(spark, str(tmp_path))) for _ in range(2)]
+    assert same[0] == same[1] != load.input_fingerprint(read_feed(spark, os.path.join(data_root, "sf0.001")))
