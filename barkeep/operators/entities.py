@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.functions.measures import with_conversion_by_text
+from barkeep.functions.measures import with_conversion
 from barkeep.functions.text import parse_timestamp
 from barkeep.operators.keys import DEFAULT_BLOCK, feed_buckets, ordered_ids
 from barkeep.operators.records import slot_unpivot
@@ -65,7 +65,7 @@ def measurement_bridge(
     order = list(spec.order) + ["slot"]
     numbered = ordered_ids(slots, "measurement_id", order, feed_buckets(block), start)
     looked_up = numbered.join(dictionary, "ingredient_name", "left")
-    converted = with_conversion_by_text(looked_up, "measure", "measurement")
+    converted = with_conversion(looked_up, "measure")
     return converted.select(
         "measurement_id",
         F.col("drink_id").cast("bigint").alias("drink_id"),

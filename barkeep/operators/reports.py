@@ -1,8 +1,9 @@
 """Reports over the stored drinks, ingredients and measurements.
 
-Aggregations run before joins wherever the answer allows it, and rankings use
-``rank`` windows that Spark plans with a partial group limit, so only the
-candidates for the top ranks reach the final sort.
+Aggregations run before joins wherever the answer allows it. Rankings of a whole
+table find the limit on counts per value; those within groups use ``rank``
+windows that Spark plans with a partial group limit, so only the candidates for
+the top ranks reach the final sort.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from barkeep.functions.measures import with_conversion, with_conversion_by_text
 from barkeep.functions.text import fold_name, is_blank, split_tags, strip_ws
 from barkeep.operators.questions import joined_lines
 from barkeep.schema import DEFAULT_SPEC, FeedSpec
+from barkeep.session import cut_lineage
 from barkeep.sources.tables import Store
 
 LANGUAGES = [
@@ -64,12 +66,22 @@ def modified_per_month(drinks: DataFrame) -> DataFrame:
     )
 
 
+def with_top_ranks(rows: DataFrame, value: str, k: int) -> DataFrame:
+    """The rows with the ``k`` greatest values, every tie kept, with their ``rank``; rows without a value have none.
+
+    Each of the first ``k`` ranks belongs to one of the ``k`` greatest distinct
+    values, so those and their counts decide. The rows themselves are only
+    filtered, and no task has to hold all rows with the same value.
+    """
+    greatest = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("__n")).orderBy(F.desc(value)).limit(k)
+    above = F.sum("__n").over(Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = greatest.select(value, (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("rank")).where(F.col("rank") <= k)
+    return rows.join(F.broadcast(ranks), value)
+
+
 def latest_modified_drinks(drinks: DataFrame, k: int = 20) -> DataFrame:
     """Drinks with fewer than ``k`` drinks modified strictly later; boundary ties kept."""
-    ranked = drinks.where(F.col("date_modified").isNotNull()).withColumn(
-        "__rank", F.rank().over(Window.orderBy(F.col("date_modified").desc()))
-    )
-    return ranked.where(F.col("__rank") <= k).select("drink_id", "drink_name", "date_modified")
+    return with_top_ranks(drinks, "date_modified", k).select("drink_id", "drink_name", "date_modified")
 
 
 def category_summary(drinks: DataFrame) -> DataFrame:
@@ -138,9 +150,8 @@ def ingredient_usage(drinks: DataFrame, measurements: DataFrame, ingredients: Da
 
 
 def top_ingredients(drinks: DataFrame, measurements: DataFrame, ingredients: DataFrame, k: int = 10) -> DataFrame:
-    usage = ingredient_usage(drinks, measurements, ingredients)
-    ranked = usage.withColumn("rank", F.rank().over(Window.orderBy(F.col("n_drinks").desc())).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("rank", "ingredient_id", "ingredient_name", "n_drinks")
+    usage = cut_lineage(ingredient_usage(drinks, measurements, ingredients))
+    return with_top_ranks(usage, "n_drinks", k).select("rank", "ingredient_id", "ingredient_name", "n_drinks")
 
 
 def top_ingredients_per_category(
