@@ -4,7 +4,8 @@ Equal shingle sets are one set from the start. For the others:
 
 1. **Routing.** Two sets that reach the similarity differ in few shingles. Cut
    both into one part more than that number, by hash, and at least one part is
-   equal in both. Sets that share a part are put in the same block, so every
+   equal in both. In small sets this part can be empty, so they are cut in
+   several ways. Sets that share a part are put in the same block, so every
    link lies inside a block; most documents are alone and leave here.
 2. **T-occurrence search** inside a block. To reach the similarity, a partner
    has to occur in at least T of a set's inverted lists. The longest T-1 lists
@@ -21,12 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import product
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,6 +39,9 @@ from barkeep.session import cut_lineage
 BLOCK_SHINGLES = 3_000_000
 #: Parts beyond the number of differences, so that equal empty parts need not count.
 SPARE_PARTS = 2
+#: Up to this size, unchanged parts may all be empty in one cut of a set, so that it takes several.
+SMALL_SET = 48
+CUTS = 6
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -87,8 +92,8 @@ class Threshold:
         level = int(np.searchsorted(self.starts, n, side="right")) - 1
         levels = [level] + [level - 1] * (level > 0 and self.starts[level] - 1 >= self.share * n)
         out = []
-        for at in levels:
-            part = (mixed(shingles) % np.uint64(self.parts(at))).astype(np.int64)
+        for at, cut in product(levels, range(CUTS if n <= SMALL_SET else 1)):
+            part = (mixed(shingles + np.uint64(cut << 32)) % np.uint64(self.parts(at))).astype(np.int64)
             order = np.argsort(part, kind="stable")
             part = part[order]
             first = np.flatnonzero(np.diff(part, prepend=-1))
@@ -172,12 +177,11 @@ def shingle_groups(docs: DataFrame, *, share: Fraction = Fraction(4, 5), words:
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = cut_lineage(rows.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>"))
     sets = described.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    first = described.where("n_shingles > 0 and doc_id is not null").join(
-        sets.select("set_id", F.col("first_id").alias("doc_id")), ["set_id", "doc_id"]).dropDuplicates(["set_id"])
-    keyed = first.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    blocks = connected_components(keyed.join(shared, "key").select("doc_id", "hub"), "doc_id", "hub")
-    links = _block_links(rows, first.select("doc_id", "set_id", "n_shingles"), blocks, threshold, words)
+    first = landed_ids(sets.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "set_id", "n_shingles"))
+    keyed = described.join(first, ["doc_id", "set_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    hub = F.min("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))  # one exchange finds and hands out the smallest id
+    blocks = connected_components(keyed.withColumn("hub", hub).where("hub < doc_id").select("doc_id", "hub"), "doc_id", "hub")
+    links = _block_links(rows, first, blocks, threshold, words)
     merged = connected_components(links, "a", "b")
     grouped = sets.join(merged, F.col("first_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component_id"))

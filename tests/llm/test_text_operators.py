@@ -172,6 +172,18 @@ def test_shingle_groups(docs, share, words):
         assert sorted(r.doc_id for r in left.collect()) == sorted(k for k, g in group.items() if k == g)
 
 
+@pytest.mark.parametrize("share", [Fraction(4, 5), Fraction(9, 10)])
+def test_linked_small_sets_are_routed_together(share):
+    """One shingle more or less, in sets of random made-up hashes."""
+    rng = np.random.default_rng(1)
+    threshold = jaccard.Threshold(share)
+    for size in range(int(1 / (1 - share)), 60):
+        for _ in range(300):
+            larger = np.unique(rng.integers(1, 1 << 63, size, dtype=np.uint64))
+            smaller = np.delete(larger, rng.integers(len(larger)))
+            assert len(np.intersect1d(threshold.keys(larger), threshold.keys(smaller)))
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((20, 16))
