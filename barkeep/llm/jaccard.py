@@ -2,11 +2,12 @@
 
 Equal shingle sets are one set from the start. For the others:
 
-1. **Routing.** Two sets that reach the similarity differ in few shingles. Cut
-   both into one part more than that number, by hash, and at least one part is
-   equal in both. In small sets this part can be empty, so they are cut in
-   several ways. Sets that share a part are put in the same block, so every
-   link lies inside a block; most documents are alone and leave here.
+1. **Routing.** Two sets that reach the similarity share one of their rarest
+   shingles, since a set has few that its partner lacks. All documents count
+   their shingles in a table of fixed width, which gives every task the same
+   order of rarity. A shingle counted once has no partner and is left out, so
+   most documents leave here, also those that only share a passage. Sets that
+   meet on a rare shingle are put in the same block: every link lies in a block.
 2. **T-occurrence search** inside a block. To reach the similarity, a partner
    has to occur in at least T of a set's inverted lists. The longest T-1 lists
    are set aside. The short ones are merged, which gives the candidates, and
@@ -22,26 +23,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import product
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from barkeep.llm.tables import landed_ids, read_table
 from barkeep.operators.components import connected_components
-from barkeep.session import cut_lineage
+from barkeep.session import new_work_dir
 
 BLOCK_SHINGLES = 3_000_000
-#: Parts beyond the number of differences, so that equal empty parts need not count.
-SPARE_PARTS = 2
-#: Up to this size, unchanged parts may all be empty in one cut of a set, so that it takes several.
-SMALL_SET = 48
-CUTS = 6
+#: Width of the table of shingle counts, one byte each. Shingles that fall together only look less rare.
+COUNTERS = 1 << 26
+SLICE = 1 << 20
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -64,42 +64,43 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(out)
 
 
+def counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(20)) % np.uint64(COUNTERS)
+
+
+def add_counts(counts: np.ndarray, sets: list[np.ndarray]) -> None:
+    """Counts the shingles of ``sets`` in place, up to 255."""
+    places, more = np.unique(counter(np.concatenate(sets)), return_counts=True)
+    counts[places] = np.minimum(counts[places] + more, 255)
+
+
+def unpacked(slices: list[tuple[int, bytes]]) -> np.ndarray:
+    """The table of how common each counter's shingles are, from its compressed slices."""
+    table = np.ones(COUNTERS, dtype=np.uint8)
+    for at, steps in slices:
+        table[at * SLICE:(at + 1) * SLICE] = np.frombuffer(zstandard.decompress(steps), dtype=np.uint8)
+    return table
+
+
 class Threshold:
-    """Bounds on sizes, overlaps and differences of sets with Jaccard similarity of at least ``share``."""
+    """Bounds on sets with Jaccard similarity of at least ``share``."""
 
     def __init__(self, share: Fraction):
         self.share = share
-        self.starts = [1]
-        while self.starts[-1] < 1 << 40:  # size classes wider than the ratio of two linked sizes
-            self.starts.append(int(self.starts[-1] * Fraction(5, 4) / share * Fraction(9, 10)) + 1)
 
     def overlap(self, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
         """Least number of common shingles of sets with ``a`` and ``b`` shingles."""
         p, q = self.share.numerator, self.share.denominator
         return -(-p * (a + b) // (p + q))
 
-    def parts(self, level: int) -> int:
-        """Parts for linked sets whose smaller one is in size class ``level``."""
-        most = self.starts[level + 1] - 1
-        larger = int(most / self.share)
-        return int((1 - self.share) * (most + larger) / (1 + self.share)) + 1 + SPARE_PARTS
-
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the set's parts, under its own size class and the one below if a linked set can be there."""
-        n = len(shingles)
-        if not n:
-            return shingles
-        level = int(np.searchsorted(self.starts, n, side="right")) - 1
-        levels = [level] + [level - 1] * (level > 0 and self.starts[level] - 1 >= self.share * n)
-        out = []
-        for at, cut in product(levels, range(CUTS if n <= SMALL_SET else 1)):
-            part = (mixed(shingles + np.uint64(cut << 32)) % np.uint64(self.parts(at))).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            part = part[order]
-            first = np.flatnonzero(np.diff(part, prepend=-1))
-            sums = np.add.reduceat(mixed(shingles[order] + np.uint64(1)), first)
-            out.append(mixed(sums + part[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at)))
-        return np.concatenate(out)
+    def keys(self, shingles: np.ndarray, commonness: np.ndarray) -> np.ndarray:
+        """The rarest shingles, one of which every linked set has among its own; without those of a single document.
+
+        ``commonness`` is the corpus-wide table: 1 for a count of one, more for larger ones.
+        """
+        common = commonness[counter(shingles)]
+        rarest = np.argsort(common, kind="stable")[:len(shingles) - ceil(self.share * len(shingles)) + 1]
+        return shingles[rarest[common[rarest] > 1]]
 
 
 def search_links(ids: np.ndarray, sets: list[np.ndarray], threshold: Threshold, chunk: np.ndarray | None = None) -> list[tuple]:
@@ -157,43 +158,99 @@ def shingle_groups(docs: DataFrame, *, share: Fraction = Fraction(4, 5), words:
 
     Two documents are linked if the Jaccard similarity of their sets of
     ``words``-word shingles is at least ``share``. Texts without words, nulls
-    included, have no shingles and no links. Rows that share an id are nodes of
-    their own only as far as their texts differ. A null id takes part through
-    the other documents with an equal set; without one its component is null.
+    included, have no shingles and no links. Rows that share an id are told
+    apart by their texts. A null id takes part through the other documents with
+    an equal set; without one its component is null.
     """
-    threshold = Threshold(share)
+    return _grouped(docs, share, words, doc_id, text).select("doc_id", "n_shingles", "component_id")
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                sets = [shingle_set(t, words) for t in some.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([xxh3_64_intdigest(s.tobytes()) for s in sets], pa.uint64()).view(pa.int64()),
-                     pa.array([threshold.keys(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_id", "keys"])
 
+def _grouped(docs: DataFrame, share: Fraction, words: int, doc_id: str, text: str) -> DataFrame:
+    """Each row's ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``group``, a number for its component."""
+    threshold = Threshold(share)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = cut_lineage(rows.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>"))
+    described, packed = _described(rows.withColumn("text_key", F.xxhash64("text")), words)
+
+    def describe_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = unpacked(packed.value)
+        for some, sets in _shingle_sets(batches, words):
+            yield pa.RecordBatch.from_arrays(
+                [some.column(0), _set_ids(sets),
+                 pa.array([threshold.keys(s, table).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "set_id", "keys"])
+
     sets = described.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     first = landed_ids(sets.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "set_id", "n_shingles"))
-    keyed = described.join(first, ["doc_id", "set_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    hub = F.min("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))  # one exchange finds and hands out the smallest id
-    blocks = connected_components(keyed.withColumn("hub", hub).where("hub < doc_id").select("doc_id", "hub"), "doc_id", "hub")
-    links = _block_links(rows, first, blocks, threshold, words)
-    merged = connected_components(links, "a", "b")
-    grouped = sets.join(merged, F.col("first_id") == F.col("node"), "left").select(
-        "set_id", F.coalesce("component", "first_id").alias("component_id"))
-    return described.select("doc_id", "n_shingles", "set_id").join(grouped, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    keyed = rows.mapInArrow(describe_keys, "doc_id long, set_id long, keys array<long>").where(F.size("keys") > 0)
+    keyed = keyed.join(first, ["doc_id", "set_id"], "left_semi").select("set_id", F.explode("keys").alias("key"))
+    hub = F.min("set_id").over(Window.partitionBy("key").orderBy("set_id"))  # one exchange finds and hands out the smallest id
+    blocks = connected_components(keyed.withColumn("hub", hub).where("hub < set_id").select("set_id", "hub"), "set_id", "hub")
+    merged = connected_components(_block_links(rows, first, blocks, threshold, words), "a", "b")
+    grouped = sets.join(merged, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "first_id", F.coalesce("component", "set_id").alias("group"))
+    least = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    found = described.join(grouped.join(least, "group").select("set_id", "group", "component_id"), "set_id", "left")
+    return found.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Up to 500 rows at a time with the shingle sets of their texts, the second column."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            some = batch.slice(at, 500)
+            yield some, [shingle_set(t, words) for t in some.column(1).to_pylist()]
+
+
+def _set_ids(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([xxh3_64_intdigest(s.tobytes()) for s in sets], pa.uint64()).view(pa.int64())
+
+
+def _described(rows: DataFrame, words: int) -> tuple[DataFrame, Broadcast]:
+    """Each row's set id and size, and the compressed table of how common shingles are, from one pass over the texts."""
+    names = ["doc_id", "text_key", "n_shingles", "set_id", "slice", "counts"]
+
+    def pack(part: bytes) -> bytes:
+        return zstandard.compress(part, 1)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, dtype=np.uint8)
+        for some, sets in _shingle_sets(batches, words):
+            add_counts(counts, sets)
+            none = pa.nulls(len(sets))
+            yield pa.RecordBatch.from_arrays(
+                [some.column(0), some.column(2), pa.array([len(s) for s in sets], pa.int64()), _set_ids(sets),
+                 none.cast(pa.int32()), none.cast(pa.binary())], names)
+        for at in range(0, COUNTERS, SLICE):
+            part = counts[at:at + SLICE]
+            if part.any():
+                none = pa.nulls(1, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [none, none, none, none, pa.array([at // SLICE], pa.int32()), pa.array([pack(part.tobytes())], pa.binary())], names)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total = sums.setdefault(at, np.zeros(SLICE, dtype=np.int64))
+                total += np.frombuffer(zstandard.decompress(packed.as_py()), dtype=np.uint8)
+        for at, total in sums.items():
+            steps = np.ceil(1 + 3 * np.log2(np.maximum(total, 1))).clip(max=255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([pack(steps.tobytes())], pa.binary())], ["slice", "counts"])
+
+    spark = rows.sparkSession
+    landed = new_work_dir(spark, "shingle-sets")
+    rows.mapInArrow(describe, "doc_id long, text_key long, n_shingles long, set_id long, slice int, counts binary").write.parquet(landed)
+    described = spark.read.parquet(landed)
+    slices = described.where("slice is not null").select("slice", "counts").repartition("slice")
+    commonness = [(at, bytes(steps)) for at, steps in slices.mapInArrow(add_up, "slice int, counts binary").collect()]
+    return described.where("slice is null").drop("slice", "counts"), spark.sparkContext.broadcast(commonness)
 
 
 def _block_links(rows: DataFrame, first: DataFrame, blocks: DataFrame, threshold: Threshold, words: int) -> DataFrame:
-    """(``a``, ``b``) links between the documents of each block."""
-    placed = first.join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id")
+    """(``a``, ``b``) links between the sets of each block."""
+    placed = first.join(blocks.select(F.col("node").alias("set_id"), F.col("component").alias("block")), "set_id")
     chunks = placed.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("chunks"))
-    placed = placed.join(chunks, "block").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
+    placed = placed.join(chunks, "block").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
         F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")))
     texts = rows.join(placed.select("doc_id", "set_id", "block", "chunk", "chunks"), "doc_id")
@@ -202,18 +259,18 @@ def _block_links(rows: DataFrame, first: DataFrame, blocks: DataFrame, threshold
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch["text"]]
             right = np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64).view(np.int64) == batch["set_id"]
-            yield batch.drop(columns=["text", "set_id"]).assign(shingles=[s.tobytes() for s in sets])[right]
+            yield batch.drop(columns=["doc_id", "text"]).assign(shingles=[s.tobytes() for s in sets])[right]
 
     ready = texts.select("doc_id", "text", "set_id", "block", "chunk", "chunks").mapInPandas(
-        hashed, "doc_id long, block long, chunk int, chunks int, shingles binary")
+        hashed, "set_id long, block long, chunk int, chunks int, shingles binary")
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates(["doc_id", "shingles"])
+        group = group.drop_duplicates("set_id")
         sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
         apart = group["chunk"].to_numpy() if group["chunk"].nunique() > 1 else None
-        return pd.DataFrame(search_links(group["doc_id"].to_numpy(), sets, threshold, apart), columns=["a", "b"])
+        return pd.DataFrame(search_links(group["set_id"].to_numpy(), sets, threshold, apart), columns=["a", "b"])
 
-    dealt = ready.withColumn("pair", F.explode(pairs)).select("doc_id", "block", "chunk", "pair", "shingles")
+    dealt = ready.withColumn("pair", F.explode(pairs)).select("set_id", "block", "chunk", "pair", "shingles")
     return dealt.groupBy("block", "pair").applyInPandas(search, "a long, b long")
 
 
@@ -222,16 +279,21 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_groups(read_table(spark, folder, "documents"), share=Fraction(9, 10), words=3)
 
 
-def first_of_groups(docs: DataFrame, **options) -> DataFrame:
+def first_of_groups(docs: DataFrame, *, share: Fraction = Fraction(4, 5), words: int = 5, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
     """One document of each group of near copies, the one with the smallest id; columns stay as they are.
 
-    Of rows that share this id, one stays. Documents without words or without
-    an id all stay. Takes the options of ``shingle_groups``.
+    Rows that share an id but not their text are judged apart; of equal ones in
+    a group, one stays. Documents without words or without an id all stay.
+    Links are those of ``shingle_groups``.
     """
-    doc_id = options.get("doc_id", "doc_id")
-    groups = shingle_groups(docs, **options).where("doc_id is not null").groupBy(F.col("doc_id").alias("_copy_id")).agg(
-        F.max(F.col("component_id") < F.col("doc_id")).alias("_later"), F.count("*").alias("_rows"))
-    copies = landed_ids(groups.where("_later or _rows > 1"))
-    kept = docs.join(copies, F.col(doc_id) == F.col("_copy_id"), "left_anti")
-    first = docs.join(copies.where("not _later"), F.col(doc_id) == F.col("_copy_id"), "left_semi").dropDuplicates([doc_id])
-    return kept.unionAll(first)
+    found = _grouped(docs, share, words, doc_id, text).where("doc_id is not null and n_shingles > 0")
+    rows = found.groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("n_rows"))
+    first = rows.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    rows = rows.join(first, "group").select(
+        F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_text"), "n_rows",
+        (F.struct("doc_id", "text_key") != F.col("first")).alias("later"))
+    copies = landed_ids(rows.where("later or n_rows > 1"))
+    same = (docs[doc_id].cast("long") == copies["copy_id"]) & (F.xxhash64(docs[text]) == copies["copy_text"])
+    repeated = docs.join(copies.where("not later"), same, "left_semi").dropDuplicates([doc_id, text])
+    return docs.join(copies, same, "left_anti").unionAll(repeated)

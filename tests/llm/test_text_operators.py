@@ -177,11 +177,20 @@ def test_linked_small_sets_are_routed_together(share):
     """One shingle more or less, in sets of random made-up hashes."""
     rng = np.random.default_rng(1)
     threshold = jaccard.Threshold(share)
+    commonness = rng.integers(2, 9, jaccard.COUNTERS, dtype=np.uint8)
     for size in range(int(1 / (1 - share)), 60):
         for _ in range(300):
             larger = np.unique(rng.integers(1, 1 << 63, size, dtype=np.uint64))
             smaller = np.delete(larger, rng.integers(len(larger)))
-            assert len(np.intersect1d(threshold.keys(larger), threshold.keys(smaller)))
+            assert len(np.intersect1d(threshold.keys(larger, commonness), threshold.keys(smaller, commonness)))
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(3, one), (7, one + " more"), (7, other), (7, other), (8, third), (9, None), (9, None), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("copy_id", F.lit(1))
+    left = jaccard.first_of_groups(docs).select("doc_id", "text").collect()
+    assert Counter(map(tuple, left)) == Counter([(3, one), (7, other), (8, third), (9, None), (9, None), (None, one)])
 
 
 def test_near_vectors(spark):
