@@ -1,12 +1,17 @@
 """Repeated passages found by content-defined chunking.
 
-A text is cut wherever a rolling hash of its last 32 bytes (a gear hash: shift,
-then add a random number for the next byte) starts with ``CUT_BITS`` zero bits.
-Cuts depend on the bytes around them only, so text inserted or removed in front
-of a passage shifts its chunks but does not change them, and a repeated passage
-gives the same chunks in every document apart from those at its ends. Chunks
-are compared by digest. A passage counts as repeated from ``least`` bytes of
-neighbouring repeated chunks, which leaves common short lines alone.
+Every place of a text has a rolling hash of its last ``HASHED`` bytes (a gear
+hash: shift, then add a random number for the next byte). A text is cut at each
+place that has the smallest hash of some ``REACH`` neighbouring places. Cuts
+depend on the bytes around them only, so text inserted or removed in front of a
+passage shifts its chunks but does not change them, and no chunk is longer than
+``REACH``: a repeated passage gives the same chunks in every document, apart
+from at most ``HASHED + REACH`` bytes at its start and ``REACH`` at its end.
+
+Chunks are compared by digest. A passage counts as repeated from ``least`` bytes
+of neighbouring repeated chunks, which leaves common short lines alone. So each
+repeated passage of ``least + HASHED + 2 * REACH`` bytes is found. Texts shorter
+than ``least`` are not cut, but compared with each other as a whole.
 """
 
 from __future__ import annotations
@@ -22,27 +27,57 @@ from xxhash import xxh3_64_intdigest
 from barkeep.llm.tables import read_table
 from barkeep.session import cut_lineage
 
-CUT_BITS = 5
+HASHED = 8
+REACH = 48
 GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
 def chunk_ends(data: bytes) -> np.ndarray:
     """Ends of the chunks of ``data``; the last is its length."""
     h = GEAR[np.frombuffer(data, dtype=np.uint8)]
-    for width in (1, 2, 4, 8, 16):  # the hash of 2, 4 ... 32 bytes from two halves
+    for width in (1, 2, 4):  # the hash of 2, 4, 8 bytes from two halves
         h[width:] += h[:-width] << np.uint32(width)
-    cuts = np.flatnonzero(h >> np.uint32(32 - CUT_BITS) == 0) + 1
-    return cuts if len(cuts) and cuts[-1] == len(data) else np.append(cuts, len(data))
+    if len(h) < REACH:
+        return np.array([len(data)])
+    least = h.astype(np.uint64) << np.uint64(32) | np.arange(len(h), dtype=np.uint64)  # of equal hashes the first place
+    width = 1
+    while width < REACH:  # the smallest of 2, 4 ... REACH places from two that overlap at the end
+        step = min(width, REACH - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    cuts = thinned(np.unique(least & np.uint64(0xFFFFFFFF)).astype(np.int64), h) + 1
+    return cuts if cuts[-1] == len(data) else np.append(cuts, len(data))
+
+
+def thinned(places: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """``places`` with at most one in half a ``REACH`` where a text repeats itself, as in a line of dashes."""
+    again = np.append(False, (np.diff(places) < REACH // 2) & (np.diff(h[places].astype(np.int64)) == 0))
+    start = places[np.maximum.accumulate(np.where(again, 0, np.arange(len(places))))]
+    step = (places - start) // (REACH // 2)
+    return places[~again | (step != np.roll(step, 1))]
+
+
+def chunk_digests(data: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ends and digests of the chunks; a text below ``least`` bytes is one chunk that only equals such texts."""
+    if len(data) < least:
+        ends, digests = np.array([len(data)]), [xxh3_64_intdigest(data, seed=1)]
+    else:
+        ends = chunk_ends(data)
+        digests = [xxh3_64_intdigest(data[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+    return ends, np.array(digests, dtype=np.uint64).view(np.int64)
 
 
 def long_runs(places: np.ndarray, ends: np.ndarray, least: int) -> np.ndarray:
-    """Start and end bytes, flattened, of runs of neighbouring chunks ``places`` with at least ``least`` bytes."""
+    """Start and end bytes, flattened, of runs of neighbouring chunks ``places`` with at least ``least`` bytes.
+
+    A whole text is a run at any length.
+    """
     places = np.unique(places)
     first = np.flatnonzero(np.diff(places, prepend=-2) != 1)
     last = np.append(first[1:], len(places)) - 1
     starts = np.append(0, ends)[places[first]]
     upto = ends[places[last]]
-    return np.column_stack([starts, upto])[upto - starts >= least].ravel()
+    return np.column_stack([starts, upto])[upto - starts >= min(least, ends[-1])].ravel()
 
 
 def repeated_passages(docs: DataFrame, *, least: int = 150, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -51,19 +86,17 @@ def repeated_passages(docs: DataFrame, *, least: int = 150, doc_id: str = "doc_i
     Returns ``doc_id``, ``n_bytes``, ``repeated`` (start and end byte of each
     passage, flattened) and ``later`` (the same for what is left after the first
     place of every chunk, by id and position, is kept: remove these runs to
-    keep each passage once). Nulls and texts below ``least`` bytes have none.
+    keep each passage once). Null and empty texts have none.
     """
-    rows = docs.where(F.octet_length(F.col(text)) >= least).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.where(F.octet_length(F.col(text)) > 0).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends, digests = [], []
             for value in batch["text"]:
-                data = value.encode()
-                at = chunk_ends(data)
+                at, found = chunk_digests(value.encode(), least)
                 ends.append(at)
-                digests.append(np.array([xxh3_64_intdigest(data[a:b]) for a, b in zip([0, *at[:-1]], at, strict=True)],
-                                        dtype=np.uint64).view(np.int64))
+                digests.append(found)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ends": ends, "digests": digests})
 
     chunked = rows.mapInPandas(cut, "doc_id long, ends array<int>, digests array<long>")

@@ -244,6 +244,40 @@ def test_chunks_survive_insertions(spark):
     assert 300 <= got[1][0] <= 420 and 780 <= got[1][1] <= 900
 
 
+def test_all_shared_passages_above_the_stated_length_are_found(spark):
+    """Random letters with one passage per pair of documents, at any place and in any surroundings."""
+    rng = random.Random(4)
+
+    def letters(n):
+        return "".join(rng.choice("etaoin shrdlu") for _ in range(n))
+
+    least = 150 + chunks.HASHED + 2 * chunks.REACH
+    rows, places = [], {}
+    for pair in range(400):
+        passage = letters(least + rng.randrange(20))
+        for doc_id in (2 * pair, 2 * pair + 1):
+            before = letters(rng.randrange(300))
+            places[doc_id] = len(before), len(before) + len(passage)
+            rows.append((doc_id, before + passage + letters(rng.randrange(300))))
+    found = chunks.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        start, end = places[row.doc_id]
+        assert start - 8 <= row.repeated[0] <= start + chunks.HASHED + chunks.REACH
+        assert end - chunks.REACH <= row.repeated[-1] <= end + 8
+
+
+def test_shared_passages_of_odd_texts(spark):
+    """Short copies, a text that repeats itself, empty and null texts, and a short text that is part of a longer one."""
+    rows = [(1, "a short note"), (2, "a short note"), (3, "another note"), (4, "-" * 5000), (5, ""), (6, None), (7, ""),
+            (8, "x" + "".join(map(str, range(300)))), (None, "a short note")]
+    got = {r.doc_id: r for r in chunks.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(got) == {None, 1, 2, 4}
+    assert got[1].repeated == [0, 12] and len(got[4].repeated) == 2
+    assert sorted(len(got[i].later) for i in (None, 1, 2)) == [0, 2, 2]
+    assert len(chunks.chunk_ends(b"-" * 5000)) < 300
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Made-up labels: bad texts are full of marks, toxic ones hold one of two made-up insults."""
     rng = random.Random(8)
