@@ -92,19 +92,22 @@ def repeated_passages(docs: DataFrame, *, least: int = 150, doc_id: str = "doc_i
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ends, digests = [], []
+            ends, digests, again = [], [], []
             for value in batch["text"]:
                 at, found = chunk_digests(value.encode(), least)
                 ends.append(at)
                 digests.append(found)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ends": ends, "digests": digests})
+                again.append(np.ones(len(found), dtype=bool))
+                again[-1][np.unique(found, return_index=True)[1]] = False
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ends": ends, "digests": digests, "again": again})
 
-    chunked = rows.mapInPandas(cut, "doc_id long, ends array<int>, digests array<long>")
+    chunked = rows.mapInPandas(cut, "doc_id long, ends array<int>, digests array<long>, again array<boolean>")
     chunked = cut_lineage(chunked.withColumn("row", F.monotonically_increasing_id()))  # numbered once, then read back
-    chunks = chunked.select("doc_id", "row", F.posexplode("digests").alias("place", "digest"))
-    here = F.struct("doc_id", "row", "place")
-    shared = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(here).alias("first")).where("n > 1")
-    later = (F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place"))
+    chunks = chunked.select("doc_id", "row", F.posexplode(F.arrays_zip("digests", "again")).alias("place", "chunk")).select(
+        "doc_id", "row", "place", F.col("chunk.digests").alias("digest"), F.col("chunk.again").alias("again"))
+    # ``again`` marks what a text has said before, so the first text settles the first place and no place is shuffled here
+    shared = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row")).alias("first")).where("n > 1")
+    later = (F.col("row") != F.col("first.row")) | F.col("again")
     found = chunks.join(shared, "digest").groupBy("row").agg(
         F.collect_list("place").alias("places"), F.collect_list(F.when(later, F.col("place"))).alias("later_places"))
 

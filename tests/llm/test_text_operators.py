@@ -267,6 +267,16 @@ def test_all_shared_passages_above_the_stated_length_are_found(spark):
         assert end - chunks.REACH <= row.repeated[-1] <= end + 8
 
 
+def test_each_passage_is_kept_once(spark):
+    """A passage that one text holds twice and two others once, one of them with the same id."""
+    rng = random.Random(6)
+    passage, *rest = ("".join(rng.choice("etaoin shrdlu") for _ in range(n)) for n in (400, 200, 200, 200, 200))
+    rows = [(7, rest[0] + passage), (3, passage + rest[1] + passage), (7, rest[2] + passage + rest[3])]
+    got = chunks.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, len(r.repeated), len(r.later)) for r in got) == [(3, 4, 2), (7, 2, 2), (7, 2, 2)]
+    assert next(r.later[0] for r in got if r.doc_id == 3) >= 600
+
+
 def test_shared_passages_of_odd_texts(spark):
     """Short copies, a text that repeats itself, empty and null texts, and a short text that is part of a longer one."""
     rows = [(1, "a short note"), (2, "a short note"), (3, "another note"), (4, "-" * 5000), (5, ""), (6, None), (7, ""),
