@@ -158,7 +158,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, **options) -> DataFr
     rows = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.xxhash64(F.col(text)).alias("text_key"),
-        F.coalesce(F.size(F.array_remove(F.split(F.col(text), BETWEEN_ANY_WORDS), "")), F.lit(0)).cast("long").alias("n_words"),
+        F.greatest(F.size(F.array_remove(F.split(F.col(text), BETWEEN_ANY_WORDS), "")), F.lit(0)).cast("long").alias("n_words"),
     )
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     found = F.coalesce("items", F.array().cast("array<string>"))
@@ -176,8 +176,8 @@ def clean_documents(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark window, with their columns as they are."""
     doc_id, text = options.get("doc_id", "doc_id"), options.get("text", "text")
     hits = landed_ids(benchmark_spans(docs, items, **options).select(
-        F.col("doc_id").alias("_hit_id"), F.col("text_key").alias("_hit_key")).distinct())
-    same = F.col(doc_id).eqNullSafe(F.col("_hit_id")) & (F.xxhash64(F.col(text)) == F.col("_hit_key"))
+        F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct())
+    same = docs[doc_id].eqNullSafe(hits["hit_id"]) & (F.xxhash64(docs[text]) == hits["hit_key"])
     return docs.join(hits, same, "left_anti")
 
 

@@ -83,18 +83,20 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                         .select("mix_source", poisson_steps(F.col("rate")).alias("mix_steps")))
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    key = [F.col(doc_id), F.xxhash64(F.col(text))]
+    # A row travels as one column, so its names may be any.
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source).alias("doc_source"), F.col(doc_id).alias("key_id"),
+                       F.xxhash64(F.col(text)).alias("key_text"))
+    key = [F.col("key_id"), F.col("key_text")]
     copies = F.size(F.filter("mix_steps", lambda p: p <= uniform(F.lit(seed), *key)))
     drawn = (
-        docs.join(rates, docs[source].eqNullSafe(F.col("mix_source")))
+        rows.join(rates, F.col("doc_source").eqNullSafe(F.col("mix_source")))
         .withColumn("mix_copies", copies)
         .where("mix_copies > 0")
         .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
+        .select("doc", "mix_copy", F.xxhash64(F.lit(seed + 1), *key, F.col("mix_copy")).alias("mix_place"))
     )
-    place = F.xxhash64(F.lit(seed + 1), *key, F.col("mix_copy"))
-    shuffled = drawn.withColumn("mix_place", place).repartition("mix_place").sortWithinPartitions("mix_place")
-    kept = [F.col(c) for c in docs.columns]
-    return shuffled.select(*kept, *([F.col("mix_copy").alias(copy_column)] if copy_column else []))
+    shuffled = drawn.repartition("mix_place").sortWithinPartitions("mix_place")
+    return shuffled.select("doc.*", *([F.col("mix_copy").alias(copy_column)] if copy_column else []))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,8 +91,8 @@ def near_vectors(vectors: DataFrame, *, least: float = 0.98, vec_id: str = "vec_
     Two vectors with the same label are linked if their cosine is at least
     ``least``. Vectors without a label, without components, with a null or
     non-finite one, or of length zero are linked with nothing. Components are
-    named by their smallest id, whose row is the one ``kept``. All vectors have
-    the same number of components.
+    named by their smallest id, whose row is the one ``kept``. Vectors with
+    different numbers of components are not linked.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"),
                           F.col(label).alias("label")).withColumn("same", F.xxhash64("embedding"))
@@ -105,25 +105,28 @@ def near_vectors(vectors: DataFrame, *, least: float = 0.98, vec_id: str = "vec_
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code = None
+        codes: dict[int, ProductCode] = {}
         for batch in batches:
-            if len(batch):
-                x = np.stack(batch["embedding"])
+            for size, alike in batch.groupby(batch["embedding"].map(len)):
+                x = np.stack(alike["embedding"])
                 x = x / np.abs(x).max(axis=1, keepdims=True)
                 x = x / np.linalg.norm(x, axis=1, keepdims=True)
-                code = code or ProductCode(x.shape[1])
-                yield batch.drop(columns="embedding").assign(unit=[v.tobytes() for v in x], filters=list(code.filters(x)))
+                if size not in codes:
+                    codes[size] = ProductCode(size)
+                yield alike.drop(columns="embedding").assign(unit=[v.tobytes() for v in x], filters=list(codes[size].filters(x)))
 
     decoded = cut_lineage(distinct.select("vec_id", "label", "copies", "embedding").mapInPandas(
         decode, f"vec_id long, label {rows.schema['label'].dataType.simpleString()}, copies long, unit binary, filters array<int>"))
-    placed = decoded.select("vec_id", "label", F.explode("filters").alias("filter"))
+    first = F.octet_length("unit").cast("long") * WORDS**4  # each number of components has its own filters
+    passed = F.explode(F.transform("filters", lambda number: first + number)).alias("filter")
+    placed = decoded.select("vec_id", "label", passed)
     groups = placed.groupBy("label", "filter").agg(F.count("*").alias("n")).where("n > 1").select(
         "label", "filter", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
         F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")))
     members = (
-        decoded.select("*", F.explode("filters").alias("filter")).join(groups, ["label", "filter"])
+        decoded.select("*", passed).join(groups, ["label", "filter"])
         .withColumn("chunk", chunk).withColumn("pair", F.explode(pairs))
         .select("vec_id", "label", "filter", "pair.low", "pair.high", "chunk", "copies", "unit", "filters")
     )
@@ -133,7 +136,7 @@ def near_vectors(vectors: DataFrame, *, least: float = 0.98, vec_id: str = "vec_
         for (_, here, _, _), group in task.groupby(["label", "filter", "low", "high"], sort=False):
             ids = group["vec_id"].to_numpy()
             x = np.frombuffer(b"".join(group["unit"]), dtype=np.float64).reshape(len(group), -1)
-            links, root = compare(x, np.stack(group["filters"]), here, group["copies"].to_numpy(), group["chunk"].to_numpy(), least)
+            links, root = compare(x, np.stack(group["filters"]), here % WORDS**4, group["copies"].to_numpy(), group["chunk"].to_numpy(), least)
             some = (links > 0) | (root != np.arange(len(ids)))
             out.append(np.column_stack([ids, links, ids[root]])[some])
         return pd.DataFrame(np.concatenate(out), columns=["vec_id", "links", "root"])

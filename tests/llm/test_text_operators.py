@@ -193,6 +193,35 @@ def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
     assert Counter(map(tuple, left)) == Counter([(3, one), (7, other), (8, third), (9, None), (9, None), (None, one)])
 
 
+def test_columns_may_have_any_name(spark):
+    """Columns named like those that the operators add on the way come back as they were."""
+    names = ["mix_source", "mix_steps", "mix_copies", "mix_copy", "mix_place", "doc", "rate", "hit_id", "hit_key", "doc_source"]
+    rows = spark.createDataFrame([(i, "some words of a text", "web") for i in range(50)], "doc_id long, text string, source string")
+    rows = rows.select("*", *[F.lit(name).alias(name) for name in names])
+    items = spark.createDataFrame([(1, "nothing of that kind")], "item_id long, text string")
+    for found in (mixing.mix_sources(rows), decontaminate.clean_documents(rows, items)):
+        assert found.columns == rows.columns
+        assert {row[3:] for row in map(tuple, found.collect())} == {tuple(names)}
+
+
+def test_null_texts_have_no_words_without_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        docs = spark.createDataFrame([(1, None), (2, "two words")], "doc_id long, text string")
+        items = spark.createDataFrame([(1, "two words"), (2, None)], "item_id long, text string")
+        got = decontaminate.contamination_report(docs, items).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in got) == [(1, 0, 0), (2, 2, 2)]
+
+
+def test_vectors_of_different_lengths_are_not_linked(spark):
+    rows = [(1, [1.0, 2.0, 3.0], 0), (2, [1.0, 2.0, 3.01], 0), (3, [1.0, 2.0, 3.0, 0.0], 0), (4, [1.0, 2.0, 3.01, 0.0], 0), (5, [2.0], 0)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((20, 16))
