@@ -22,7 +22,8 @@ from barkeep.session import new_work_dir
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     model = fitted_quality(docs, read_table(spark, folder, "labels"), F.lit(True))
-    return with_quality(docs, model, score="_quality").where("_quality >= 0.5").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")  # a row's columns may have any names, that of the score too
+    return with_quality(rows, model).where("score >= 0.5").select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
