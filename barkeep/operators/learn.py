@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,11 +198,15 @@ def category_classifier(train: DataFrame, model_path: str | None = None, vocab_s
     return _fit_labelled([select], train, model_path)
 
 
-def recipe_clusters(basket_df: DataFrame, k: int = 8, seed: int = 7, model_path: str | None = None) -> DataFrame:
-    """K-means on L2-normalised binary ingredient vectors; adds ``cluster``."""
+def recipe_clusters(basket_df: DataFrame, k: int = 8, seed: int = 7, model_path: str | None = None, width: int = 1 << 16) -> DataFrame:
+    """K-means on L2-normalised binary ingredient vectors; adds ``cluster``.
+
+    Names are hashed to ``width`` features, so none is left out and no
+    vocabulary has to fit on the driver; two names rarely share a feature.
+    """
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="items", outputCol="__counts", binary=True, minDF=1.0),
+            HashingTF(inputCol="items", outputCol="__counts", binary=True, numFeatures=width),
             Normalizer(inputCol="__counts", outputCol="features", p=2.0),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30),
         ]
