@@ -3,10 +3,11 @@
 Equal shingle sets are one set from the start. For the others:
 
 1. **Routing.** Two sets that reach the similarity share one of their rarest
-   shingles, since a set has few that its partner lacks. All documents count
-   their shingles in a table of fixed width, which gives every task the same
-   order of rarity. A shingle counted once has no partner and is left out, so
-   most documents leave here, also those that only share a passage. Sets that
+   shingles, since a set has few that its partner lacks. How common a shingle is
+   gets counted by a shuffle, exactly and at any size of the corpus, but only for
+   those with the smallest hashes, a fixed part of all; the others come after
+   them in the order. A shingle of a single set has no partner and is left out,
+   so most documents leave here, also those that only share a passage. Sets that
    meet on a rare shingle are put in the same block: every link lies in a block.
 2. **T-occurrence search** inside a block. To reach the similarity, a partner
    has to occur in at least T of a set's inverted lists. The longest T-1 lists
@@ -28,8 +29,6 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -39,9 +38,8 @@ from barkeep.operators.components import connected_components
 from barkeep.session import new_work_dir
 
 BLOCK_SHINGLES = 3_000_000
-#: Width of the table of shingle counts, one byte each. Shingles that fall together only look less rare.
-COUNTERS = 1 << 26
-SLICE = 1 << 20
+#: Counted part of the shingles, as a multiple of the part that a linked set may lack.
+COUNTED = 2
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -64,43 +62,26 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(out)
 
 
-def counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(20)) % np.uint64(COUNTERS)
-
-
-def add_counts(counts: np.ndarray, sets: list[np.ndarray]) -> None:
-    """Counts the shingles of ``sets`` in place, up to 255."""
-    places, more = np.unique(counter(np.concatenate(sets)), return_counts=True)
-    counts[places] = np.minimum(counts[places] + more, 255)
-
-
-def unpacked(slices: list[tuple[int, bytes]]) -> np.ndarray:
-    """The table of how common each counter's shingles are, from its compressed slices."""
-    table = np.ones(COUNTERS, dtype=np.uint8)
-    for at, steps in slices:
-        table[at * SLICE:(at + 1) * SLICE] = np.frombuffer(zstandard.decompress(steps), dtype=np.uint8)
-    return table
-
-
 class Threshold:
     """Bounds on sets with Jaccard similarity of at least ``share``."""
 
     def __init__(self, share: Fraction):
         self.share = share
+        self.counted = np.uint64(int(min(1, COUNTED * (1 - share)) * (2**64 - 1)))
 
     def overlap(self, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
         """Least number of common shingles of sets with ``a`` and ``b`` shingles."""
         p, q = self.share.numerator, self.share.denominator
         return -(-p * (a + b) // (p + q))
 
-    def keys(self, shingles: np.ndarray, commonness: np.ndarray) -> np.ndarray:
-        """The rarest shingles, one of which every linked set has among its own; without those of a single document.
+    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
+        """Shingles to look for partners by, and how many of the most common of them can be spared.
 
-        ``commonness`` is the corpus-wide table: 1 for a count of one, more for larger ones.
+        Of the rest, every linked set has one among its own. ``shingles`` are sorted.
         """
-        common = commonness[counter(shingles)]
-        rarest = np.argsort(common, kind="stable")[:len(shingles) - ceil(self.share * len(shingles)) + 1]
-        return shingles[rarest[common[rarest] > 1]]
+        needed = len(shingles) - ceil(self.share * len(shingles)) + 1
+        taken = max(needed, int(np.searchsorted(shingles, self.counted)))
+        return shingles[:taken], taken - needed
 
 
 def search_links(ids: np.ndarray, sets: list[np.ndarray], threshold: Threshold, chunk: np.ndarray | None = None) -> list[tuple]:
@@ -169,22 +150,10 @@ def _grouped(docs: DataFrame, share: Fraction, words: int, doc_id: str, text: st
     """Each row's ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``group``, a number for its component."""
     threshold = Threshold(share)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described, packed = _described(rows.withColumn("text_key", F.xxhash64("text")), words)
-
-    def describe_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = unpacked(packed.value)
-        for some, sets in _shingle_sets(batches, words):
-            yield pa.RecordBatch.from_arrays(
-                [some.column(0), _set_ids(sets),
-                 pa.array([threshold.keys(s, table).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "set_id", "keys"])
-
+    described = _described(rows.withColumn("text_key", F.xxhash64("text")), words)
     sets = described.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    first = landed_ids(sets.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "set_id", "n_shingles"))
-    keyed = rows.mapInArrow(describe_keys, "doc_id long, set_id long, keys array<long>").where(F.size("keys") > 0)
-    keyed = keyed.join(first, ["doc_id", "set_id"], "left_semi").select("set_id", F.explode("keys").alias("key"))
-    hub = F.min("set_id").over(Window.partitionBy("key").orderBy("set_id"))  # one exchange finds and hands out the smallest id
-    blocks = connected_components(keyed.withColumn("hub", hub).where("hub < set_id").select("set_id", "hub"), "set_id", "hub")
+    first = sets.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "set_id", "n_shingles")
+    blocks = connected_components(_meetings(rows.where("doc_id is not null"), threshold, words), "set_id", "hub")
     merged = connected_components(_block_links(rows, first, blocks, threshold, words), "a", "b")
     grouped = sets.join(merged, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("group"))
@@ -205,45 +174,42 @@ def _set_ids(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxh3_64_intdigest(s.tobytes()) for s in sets], pa.uint64()).view(pa.int64())
 
 
-def _described(rows: DataFrame, words: int) -> tuple[DataFrame, Broadcast]:
-    """Each row's set id and size, and the compressed table of how common shingles are, from one pass over the texts."""
-    names = ["doc_id", "text_key", "n_shingles", "set_id", "slice", "counts"]
-
-    def pack(part: bytes) -> bytes:
-        return zstandard.compress(part, 1)
+def _described(rows: DataFrame, words: int) -> DataFrame:
+    """Each row's ids, and the id and size of its shingle set, computed once."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, dtype=np.uint8)
         for some, sets in _shingle_sets(batches, words):
-            add_counts(counts, sets)
-            none = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays(
-                [some.column(0), some.column(2), pa.array([len(s) for s in sets], pa.int64()), _set_ids(sets),
-                 none.cast(pa.int32()), none.cast(pa.binary())], names)
-        for at in range(0, COUNTERS, SLICE):
-            part = counts[at:at + SLICE]
-            if part.any():
-                none = pa.nulls(1, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [none, none, none, none, pa.array([at // SLICE], pa.int32()), pa.array([pack(part.tobytes())], pa.binary())], names)
+                [some.column(0), some.column(2), pa.array([len(s) for s in sets], pa.int64()), _set_ids(sets)],
+                ["doc_id", "text_key", "n_shingles", "set_id"])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total = sums.setdefault(at, np.zeros(SLICE, dtype=np.int64))
-                total += np.frombuffer(zstandard.decompress(packed.as_py()), dtype=np.uint8)
-        for at, total in sums.items():
-            steps = np.ceil(1 + 3 * np.log2(np.maximum(total, 1))).clip(max=255).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([pack(steps.tobytes())], pa.binary())], ["slice", "counts"])
-
-    spark = rows.sparkSession
-    landed = new_work_dir(spark, "shingle-sets")
-    rows.mapInArrow(describe, "doc_id long, text_key long, n_shingles long, set_id long, slice int, counts binary").write.parquet(landed)
-    described = spark.read.parquet(landed)
-    slices = described.where("slice is not null").select("slice", "counts").repartition("slice")
-    commonness = [(at, bytes(steps)) for at, steps in slices.mapInArrow(add_up, "slice int, counts binary").collect()]
-    return described.where("slice is null").drop("slice", "counts"), spark.sparkContext.broadcast(commonness)
+    landed = new_work_dir(rows.sparkSession, "shingle-sets")
+    rows.mapInArrow(describe, "doc_id long, text_key long, n_shingles long, set_id long").write.parquet(landed)
+    return rows.sparkSession.read.parquet(landed)
+
+
+def _meetings(rows: DataFrame, threshold: Threshold, words: int) -> DataFrame:
+    """(``set_id``, ``hub``): sets that share one of their rarest shingles, each with the smallest of them."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies are looked up once
+        for _, sets in _shingle_sets(batches, words):
+            new = {i: s for i, s in zip(_set_ids(sets).to_pylist(), sets) if len(s) and i not in seen}
+            seen.update(new)
+            if new:
+                keys, spare = zip(*map(threshold.keys, new.values()))
+                sizes = [len(k) for k in keys]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array([*new], dtype=np.int64), sizes)),
+                     pa.array(np.repeat(np.array(spare, dtype=np.int32), sizes))], ["key", "set_id", "spare"])
+
+    sets = Window.partitionBy("key")
+    keyed = rows.mapInArrow(look_up, "key long, set_id long, spare int").select(
+        "*", F.count("*").over(sets).alias("n"), F.min("set_id").over(sets).alias("least"), F.max("set_id").over(sets).alias("most"))
+    commonest = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.desc("n"), "key"))
+    rarest = keyed.where("least < most").withColumn("place", commonest).where("place > spare").select("set_id", "key")
+    hub = F.min("set_id").over(Window.partitionBy("key").orderBy("set_id"))  # one exchange finds and hands out the smallest id
+    return rarest.withColumn("hub", hub).where("hub < set_id").select("set_id", "hub")
 
 
 def _block_links(rows: DataFrame, first: DataFrame, blocks: DataFrame, threshold: Threshold, words: int) -> DataFrame:
@@ -253,7 +219,7 @@ def _block_links(rows: DataFrame, first: DataFrame, blocks: DataFrame, threshold
     placed = placed.join(chunks, "block").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
         F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")))
-    texts = rows.join(placed.select("doc_id", "set_id", "block", "chunk", "chunks"), "doc_id")
+    texts = rows.join(landed_ids(placed.select("doc_id", "set_id", "block", "chunk", "chunks")), "doc_id")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

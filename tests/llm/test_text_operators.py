@@ -177,12 +177,26 @@ def test_linked_small_sets_are_routed_together(share):
     """One shingle more or less, in sets of random made-up hashes."""
     rng = np.random.default_rng(1)
     threshold = jaccard.Threshold(share)
-    commonness = rng.integers(2, 9, jaccard.COUNTERS, dtype=np.uint8)
+
+    def rarest(shingles):
+        keys, spare = threshold.keys(shingles)
+        commonness = keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(61)  # made up, with many ties
+        return keys[np.lexsort((keys, commonness))[:len(keys) - spare]]
+
     for size in range(int(1 / (1 - share)), 60):
         for _ in range(300):
-            larger = np.unique(rng.integers(1, 1 << 63, size, dtype=np.uint64))
+            larger = np.unique(rng.integers(1, 1 << 64, size, dtype=np.uint64))
             smaller = np.delete(larger, rng.integers(len(larger)))
-            assert len(np.intersect1d(threshold.keys(larger, commonness), threshold.keys(smaller, commonness)))
+            assert len(np.intersect1d(rarest(larger), rarest(smaller)))
+
+
+def test_only_near_copies_are_compared(spark):
+    """Made-up texts: a shared passage, a third of the text, brings nobody together, however many share it."""
+    own = [[f"w{i}x{k}" for k in range(200)] for i in range(30)]
+    texts = [" ".join(w + [f"shared{k}" for k in range(100)]) for w in own]
+    rows = [*enumerate(texts), *((100 + i, t + " end") for i, t in enumerate(texts[:3]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert jaccard._meetings(docs, jaccard.Threshold(Fraction(9, 10)), 3).distinct().count() == 3
 
 
 def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
