@@ -3,16 +3,17 @@
 Neither method joins drinks on every shared ingredient: a common ingredient
 (say, ice in a quarter of all drinks) would make that join quadratic.
 
-* Exact: prefix filtering. Names are ordered from rarest to most common; two
-  sets with Jaccard >= t must share a name among the first
-  ``|s| - ceil(t*|s|) + 1`` names of each, so candidates meet only on rare
-  names, sizes outside ``[t*|s|, |s|/t]`` are skipped, and a pair whose shared
-  name sits at positions that leave too few names for the needed overlap
-  ``t/(1+t) * (|x|+|y|)`` is skipped too. Every candidate is verified exactly.
+* Exact: common parts. Two sets of given sizes with Jaccard >= t share at least
+  ``o = t/(1+t) * (|x|+|y|)`` names. The first ``k`` names that they share lie
+  among the first ``|x| - o + k`` of each, so both sets list all choices of
+  ``k`` names from there, for each size that a partner can have, and meet on
+  equal ones. For recipes ``k`` is ``o``: then nearly all that meet are similar,
+  and the work grows with the drinks and the pairs found, however few names there are.
 * Approximate: MinHash with banding. ``bands * rows`` min-hashes per set; two
   sets become candidates when all ``rows`` hashes of some band agree, which is
-  likely only for very similar sets. Candidates are verified exactly too, so
-  every reported Jaccard is exact.
+  likely only for very similar sets. Where the names' hashed marks differ in more
+  places than the names of similar sets could, a pair is dropped as it is met.
+  The others are verified exactly too, so every reported Jaccard is exact.
 
 Both methods first collapse drinks with the same set onto one representative
 (the smallest id), so a recipe copied many times does not fill one candidate
@@ -22,10 +23,21 @@ between representatives.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
+from itertools import combinations
+from math import ceil, comb, floor
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barkeep.session import cut_lineage
+
 EPS = 1e-9
+#: Most choices of common names that a set lists for one size of its partners.
+CHOICES = 500
 
 
 def _sets(basket_df: DataFrame, min_size: int) -> DataFrame:
@@ -69,39 +81,52 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     return scored.where(F.col("jaccard") >= F.lit(threshold))
 
 
-def similar_exact(basket_df: DataFrame, threshold: float = 0.8, min_size: int = 3) -> DataFrame:
-    """All pairs ``drink_a < drink_b`` with exact Jaccard >= ``threshold``.
+@lru_cache(maxsize=None)
+def _partners(n: int, threshold: float) -> list[tuple[int, int, int]]:
+    """Per size that a similar, different set can have: the size, how many names to choose, and from how many."""
+    found = []
+    for other in range(ceil(n * threshold - EPS), floor(n / threshold + EPS) + 1):
+        larger = max(n, other)
+        shared = ceil(threshold / (1 + threshold) * (n + other) - EPS)
+        if shared > min(n, other) or shared == larger:
+            continue
+        k = shared
+        while k > 1 and comb(larger - shared + k, k) > CHOICES:
+            k -= 1
+        found.append((other, k, n - shared + k))
+    return found
+
+
+def similar_candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different ``sets`` (sorted ``items``) that hold all with Jaccard >= ``threshold``, and few others."""
+
+    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                some = batch.slice(at, 500)
+                rows = []
+                for drink_id, items in zip(*(c.to_pylist() for c in some.columns), strict=True):
+                    n = len(items)
+                    for other, k, first in _partners(n, threshold):
+                        sizes = f"{min(n, other)} {max(n, other)}"
+                        for names in combinations(items[:first], k):
+                            part = blake2b("\n".join((sizes, *names)).encode(), digest_size=8).digest()
+                            rows.append((drink_id, int.from_bytes(part, "big", signed=True), n <= other, n >= other))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["drink_id", "part", "smaller", "larger"])
+
+    parts = sets.select("drink_id", "items").mapInArrow(list_parts, "drink_id long, part long, smaller boolean, larger boolean")
+    parts = cut_lineage(parts)
+    a = parts.where("smaller").select(F.col("drink_id").alias("__a"), "part", F.col("larger").alias("__same"))
+    b = parts.where("larger").select(F.col("drink_id").alias("__b"), "part")
+    met = a.join(b, "part").where(~F.col("__same") | (F.col("__a") < F.col("__b")))
+    return met.select(F.least("__a", "__b").alias("drink_a"), F.greatest("__a", "__b").alias("drink_b")).distinct()
 
-    Names are ordered by ``(frequency, name)`` compared as a struct, a total
-    order that needs no global numbering.
-    """
+
+def similar_exact(basket_df: DataFrame, threshold: float = 0.8, min_size: int = 3) -> DataFrame:
+    """All pairs ``drink_a < drink_b`` with exact Jaccard >= ``threshold``."""
     sets, members = _collapse(_sets(basket_df, min_size))
-    tokens = sets.select("drink_id", "n", F.explode("items").alias("token"))
-    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("__f"))
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(EPS)) + 1
-    per_set = (
-        tokens.join(freq, "token")
-        .groupBy("drink_id", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("__f", "token"))).alias("__keys"))
-    )
-    prefixes = per_set.select(
-        "drink_id", "n", F.posexplode(F.slice("__keys", 1, prefix_len.cast("int"))).alias("__p", "__k")
-    ).select("drink_id", "n", "__p", F.col("__k.token").alias("__t"))
-    a = prefixes.select(F.col("drink_id").alias("drink_a"), F.col("n").alias("__na"), F.col("__p").alias("__pa"), "__t")
-    b = prefixes.select(F.col("drink_id").alias("drink_b"), F.col("n").alias("__nb"), F.col("__p").alias("__pb"), "__t")
-    na, nb, pa, pb = F.col("__na"), F.col("__nb"), F.col("__pa"), F.col("__pb")
-    size_ok = (nb >= F.ceil(na * F.lit(threshold) - F.lit(EPS))) & (na >= F.ceil(nb * F.lit(threshold) - F.lit(EPS)))
-    # Positional filter: sharing the name at 0-based positions (pa, pb) allows at most
-    # min(pa, pb) shared names before it, itself, and min of the names after it.
-    bound = F.least(pa, pb) + 1 + F.least(na - pa - 1, nb - pb - 1)
-    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (na + nb) - F.lit(EPS))
-    candidates = (
-        a.join(b, "__t")
-        .where((F.col("drink_a") < F.col("drink_b")) & size_ok & (bound >= needed))
-        .select("drink_a", "drink_b")
-        .distinct()
-    )
-    return _expand(_verify(candidates, sets, threshold), members)
+    return _expand(_verify(similar_candidates(sets, threshold), sets, threshold), members)
 
 
 def minhash_signatures(sets: DataFrame, n_hashes: int, seed: int = 17) -> DataFrame:
@@ -127,10 +152,15 @@ def similar_minhash(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.struct(j.alias("band"), F.xxhash64(F.slice("sig", j * rows + 1, rows)).alias("bucket")),
     )
-    buckets = signed.select("drink_id", F.explode(band_keys).alias("k")).select("drink_id", "k.band", "k.bucket")
-    a = buckets.select(F.col("drink_id").alias("drink_a"), "band", "bucket")
-    b = buckets.select(F.col("drink_id").alias("drink_b"), "band", "bucket")
+    marks = F.expr("aggregate(items, 0L, (marks, x) -> marks ^ shiftleft(1L, cast(pmod(xxhash64(x), 64) AS int)))")
+    buckets = signed.select("drink_id", "n", marks.alias("marks"), F.explode(band_keys).alias("k"))
+    a = buckets.select(F.col("drink_id").alias("drink_a"), F.col("n").alias("__na"), F.col("marks").alias("__ma"), "k.band", "k.bucket")
+    b = buckets.select(F.col("drink_id").alias("drink_b"), F.col("n").alias("__nb"), F.col("marks").alias("__mb"), "k.band", "k.bucket")
+    # each name that only one set has changes one mark, so similar sets differ in few
+    apart = F.bit_count(F.col("__ma").bitwiseXOR(F.col("__mb")))
+    most = (F.col("__na") + F.col("__nb")) * F.lit((1 - threshold) / (1 + threshold)) + F.lit(EPS)
     candidates = (
-        a.join(b, ["band", "bucket"]).where(F.col("drink_a") < F.col("drink_b")).select("drink_a", "drink_b").distinct()
+        a.join(b, ["band", "bucket"]).where((F.col("drink_a") < F.col("drink_b")) & (apart <= most))
+        .select("drink_a", "drink_b").distinct()
     )
     return _expand(_verify(candidates, sets, threshold), members)

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from barkeep.operators.similarity import similar_exact, similar_minhash
+from barkeep.operators.similarity import similar_candidates, similar_exact, similar_minhash
 
 
 def _baskets():
@@ -76,3 +76,22 @@ def test_exact_pairs_on_random_sets(spark, threshold):
     want = _brute(rows, threshold=threshold)
     assert set(got) == set(want)
     assert all(math.isclose(got[k], want[k]) for k in want)
+
+
+def test_few_names_bring_few_pairs_together(spark):
+    """Made-up sets of four out of 20 names: hundreds hold each name, but only sets with a fifth name are similar to others."""
+    rows = [(i, sorted(f"n{k}" for k in names)) for i, names in enumerate(itertools.combinations(range(20), 4)) if i % 4 == 0]
+    rows += [(10_000 + i, sorted([*names, "ice"])) for i, names in rows[:50]]
+    found = similar_candidates(spark.createDataFrame(rows, "drink_id bigint, items array<string>"), 0.8)
+    assert {(r.drink_a, r.drink_b) for r in found.collect()} == set(_brute(rows))
+
+
+def test_candidates_of_sets_of_all_sizes(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(150):
+        names = rng.sample(range(60), rng.randint(3, 45))
+        rows += [(3 * i, names), (3 * i + 1, names[1:]), (3 * i + 2, names[rng.randint(1, 5):] + [70 + i])]
+    rows = [(i, sorted({f"n{k}" for k in names})) for i, names in rows]
+    got = similar_exact(spark.createDataFrame(rows, "drink_id bigint, items array<string>"))
+    assert {(r.drink_a, r.drink_b) for r in got.collect()} == set(_brute(rows))
