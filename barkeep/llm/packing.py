@@ -20,7 +20,6 @@ can be read alone, and the corpus is tokenized only once.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,6 +28,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,8 @@ from barkeep.session import new_work_dir
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
+#: Text that is encoded at once.
+TEXT_BYTES = 1 << 21
 #: Lengths (1 to 4) of the four numbers that a control byte describes.
 LENGTHS = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in range(256)], dtype=np.uint8)
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
@@ -66,23 +68,45 @@ def decode_numbers(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out & MASKS[lengths]
 
 
+LETTER, DIGIT, MARK, SPACE, BREAK, OTHER = range(6)
+#: What each byte is. An apostrophe may belong to the letters after it, and a byte beyond ASCII may be anything.
+KINDS = np.array([SPACE if c == " " else BREAK if c in "\t\n\r" else DIGIT if "0" <= c <= "9" else LETTER if "a" <= c.lower() <= "z"
+                  else MARK if "!" <= c <= "~" and c != "'" else OTHER for c in map(chr, range(256))], dtype=np.uint8)
+#: Whether a piece ends between two bytes of these kinds.
+PARTED = np.zeros((6, 6), dtype=bool)
+PARTED[:MARK + 1, :BREAK + 1] = True
+PARTED[range(3), range(3)] = False
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a piece starts at each of the UTF-8 bytes ``data``; see ``PieceEncoder``."""
+    kinds = KINDS[data]
+    starts = np.ones(len(data), dtype=bool)
+    starts[1:] = PARTED[kinds[:-1], kinds[1:]]
+    space = np.flatnonzero(kinds[3:] == SPACE) + 3
+    last, second, third = data[space - 1], data[space - 2], data[space - 3]
+    blank = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))  # all white space beyond ASCII begins so
+    starts[space] |= (last == ord("'")) | ((last >= 0x80) & ~blank)
+    if len(data) > 2:  # a single line break ends a piece
+        starts[2:] |= (kinds[:-2] <= MARK) & (kinds[1:-1] == BREAK) & (kinds[2:] <= MARK)
+    return starts
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
-    Such a tokenizer never merges across a space that follows something other
-    than white space, nor between a letter or digit and a mark like a comma,
-    nor after a single newline (in a run of white space the last character
-    depends on what follows). So texts are cut at spaces, pieces not seen
-    before are cut again at marks, and the ids of the parts are put together.
-    A text that names an added token, such as a special one, is encoded whole:
-    the name gets its own id and parts the text. The ids of known pieces are
-    kept: when ``KEPT`` are known they become the old generation, from which
-    those still in use return.
+    Such a tokenizer never merges letters, digits and marks with each other,
+    nor any of them with white space after it (in a run of white space the
+    last character depends on what follows). So texts are cut there, and the
+    ids of the pieces are put together. A text that names an added token, such
+    as a special one, is encoded whole: the name gets its own id and parts the
+    text. The ids of known short pieces are kept: when ``KEPT`` are known they
+    become the old generation, from which those still in use return.
     """
 
-    AT_SPACES = re.compile(r"(?<=\S)(?= )")
-    AT_MARKS = re.compile(r"(?<=[^\W_])(?=[.,;:!?|*$%&#\n])|(?<=\S\n)(?=[^\W_])")
-    KEPT = 600_000
+    KEPT = 300_000
+    SHORT = 64
+    AT_ONCE = 10_000
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -90,36 +114,68 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
-    def _pieces(self, text: str) -> list[str]:
-        if "  " in text or re.search(r"[^\S ] ", text):
-            return self.AT_SPACES.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + piece for piece in rest]]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Add the ids of ``pieces`` to the known ones."""
-        new = pieces.difference(self.known)
-        if len(self.known) + len(new) > self.KEPT:
-            self.known, self.old, new = {}, self.known, pieces
-        back = new & self.old.keys()
-        self.known.update((p, self.old[p]) for p in back)
-        parts = {p: self.AT_MARKS.split(p) for p in new - back}
-        unseen = list({part for cut in parts.values() for part in cut}.difference(self.known))
-        found = {part: array("I", e.ids).tobytes()
-                 for part, e in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True)}
-        self.known.update(found)
-        self.known.update((p, b"".join([self.known[part] for part in cut])) for p, cut in parts.items() if len(cut) > 1)
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct ``pieces``."""
+        if len(self.known) > self.KEPT:
+            self.known, self.old = {}, self.known
+        found = list(map(self.known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        unseen = []
+        for i in new:
+            found[i] = self.old.get(pieces[i])
+            if found[i] is None:
+                unseen.append(i)
+        for at in range(0, len(unseen), self.AT_ONCE):
+            some = unseen[at:at + self.AT_ONCE]
+            for i, e in zip(some, self.tokenizer.encode_batch_fast([pieces[i] for i in some], add_special_tokens=False), strict=True):
+                found[i] = array("I", e.ids).tobytes()
+        self.known.update((pieces[i], found[i]) for i in new if len(pieces[i]) <= self.SHORT)
+        return found
+
+    def encode_column(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array of unsigned 32-bit integers, each text's with the end id, and their numbers.
+
+        Null is empty text.
+        """
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        _, offsets, values = texts.buffers()
+        edges = np.frombuffer(offsets, dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(values or b"", dtype=np.uint8)[edges[0]:edges[-1]]
+        begins, ends = edges[:-1] - edges[0], edges[1:] - edges[0]
+        starts = piece_starts(data)
+        named = np.zeros(len(texts), dtype=bool)
+        for name in self.names:
+            named |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(named):
+            starts[begins[i]:ends[i]] = False
+        starts[begins[ends > begins]] = True
+        cuts = np.append(np.flatnonzero(starts), len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        found = [*self._ids(pieces.dictionary.to_pylist()), END_ID.to_bytes(4, "little")]
+        lengths = np.fromiter(map(len, found), dtype=np.int32, count=len(found)) // 4
+        # each text is its pieces and the end id, which stands last among the distinct ones
+        last = np.searchsorted(cuts[:-1], ends)
+        order = np.insert(pieces.indices.to_numpy(), last, len(found) - 1)
+        counts = lengths[order]
+        upto = np.cumsum(counts, dtype=np.int32)
+        places = np.repeat((np.cumsum(lengths, dtype=np.int32) - lengths)[order] - (upto - counts), counts)
+        places += np.arange(len(places), dtype=np.int32)
+        return np.frombuffer(b"".join(found), dtype="<u4")[places], np.diff(upto[last + np.arange(len(last))], prepend=0)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Per text its ids and the end id, as unsigned 32-bit integers; null is empty text."""
-        named = [i for i, text in enumerate(texts) if text and any(name in text for name in self.names)]
-        whole = self.tokenizer.encode_batch_fast([texts[i] for i in named], add_special_tokens=False)
-        apart = {i: array("I", e.ids).tobytes() for i, e in zip(named, whole, strict=True)}
-        cut = [self._pieces(text) if text and i not in apart else [] for i, text in enumerate(texts)]
-        self._learn(set().union(*cut))
-        end = END_ID.to_bytes(4, "little")
-        return [np.frombuffer(b"".join([apart.get(i, b""), *map(self.known.__getitem__, pieces), end]), dtype="<u4")
-                for i, pieces in enumerate(cut)]
+        ids, sizes = self.encode_column(pa.array(texts, pa.string()))
+        return np.split(ids, np.cumsum(sizes)[:-1])
+
+
+def short_runs(texts: pa.StringArray, most: int) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of consecutive runs with up to ``most`` bytes of text, or one row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(ends):
+        past = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        yield at, past - at
+        at = past
 
 
 @cache
@@ -158,12 +214,13 @@ def pack_documents(docs: DataFrame, definition: str, target: str, *, doc_id: str
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, start = encoder_for(shared.value), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
+        lengths: list[int] = []
         parts: list[np.ndarray] = []
         size = 0
 
         def block() -> pa.RecordBatch:
             control, data, rank_control, rank_data = encode_ids(np.concatenate(parts))
-            row = {"shard": shard, "shard_start": start, "doc_ids": list(doc_ids), "lengths": [len(p) for p in parts],
+            row = {"shard": shard, "shard_start": start, "doc_ids": list(doc_ids), "lengths": list(lengths),
                    "control": control, "data": data, "rank_control": rank_control, "rank_data": rank_data}
             return pa.RecordBatch.from_pylist([row], schema)
 
@@ -171,16 +228,17 @@ def pack_documents(docs: DataFrame, definition: str, target: str, *, doc_id: str
                             ("lengths", pa.list_(pa.int64())), ("control", pa.binary()), ("data", pa.binary()),
                             ("rank_control", pa.binary()), ("rank_data", pa.binary())])
         for batch in batches:
-            for at in range(0, batch.num_rows, 100):
-                some = batch.slice(at, 100)
+            for at, rows in short_runs(batch.column(1), TEXT_BYTES):
+                some = batch.slice(at, rows)
                 doc_ids += some.column(0).to_pylist()
-                encoded = encoder.encode(some.column(1).to_pylist())
-                parts += encoded
-                size += sum(map(len, encoded))
+                ids, sizes = encoder.encode_column(some.column(1))
+                parts.append(ids)
+                lengths += sizes.tolist()
+                size += len(ids)
                 if size >= BLOCK_IDS:
                     yield block()
                     start += size
-                    doc_ids, parts, size = [], [], 0
+                    doc_ids, lengths, parts, size = [], [], [], 0
         if parts:
             yield block()
 

@@ -8,6 +8,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,27 @@ def test_packed_tokens_round_trip(docs, spark):
     assert [r.doc_id or -1 for r in got] == sorted(r.doc_id or -1 for r in got)
 
 
+def test_memory_of_known_pieces_is_bounded(monkeypatch):
+    """Made-up words that never return, around one that does."""
+    import os
+
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    monkeypatch.setattr(packing.PieceEncoder, "KEPT", 50)
+    encoder = packing.PieceEncoder(tokenizer.to_str())
+    for i in range(0, 2000, 20):
+        text = " ".join(f"again {'x' * (i % 90)}{k}." for k in range(i, i + 20))
+        assert encoder.encode([text])[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert len(encoder.known) + len(encoder.old) < 200
+        assert max(map(len, encoder.known)) <= packing.PieceEncoder.SHORT
+
+
+def test_texts_are_encoded_in_short_runs():
+    texts = pa.array(["a" * 30, None, "b" * 50, "c" * 500, "", "d"])
+    assert [*packing.short_runs(texts, 100)] == [(0, 3), (3, 1), (4, 2)]
+
+
 def test_numbers_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 7], dtype=np.uint32)
     for n in range(len(numbers) + 1):
