@@ -208,7 +208,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4
 
     ``docs`` has ``doc_id``, ``text_key`` and ``text``. Rows equal in all of
     them are separate places. Texts without a repeated string have no row.
-    The windows of anchors with more than ``most`` symbols are counted one by one.
+    The windows of anchors with more than ``most`` symbols of different text are counted one by one.
     """
     spark = docs.sparkSession
 
@@ -242,11 +242,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4
     (candidates.mapInPandas(cut, "doc_id long, text_key long, anchor long, first long, span binary")
      .withColumn("span_key", F.xxhash64("anchor", "span")).write.option("compression", "zstd").parquet(target))
     spans = spark.read.parquet(target)
-    sizes = cut_lineage(spans.groupBy("anchor").agg(F.sum(F.octet_length("span") + 1).alias("size")))
+    different = spans.groupBy("anchor", "span_key").agg(F.first(F.octet_length("span") + 1).alias("size"))  # copies are searched once
+    sizes = cut_lineage(different.groupBy("anchor").agg(F.sum("size").alias("size")))
     size = sizes.agg(F.sum("size")).first()[0] or 0
     large = sizes.where(F.col("size") > most).select("anchor")
     any_large = not large.isEmpty()
-    distinct = distinct_spans(spans.join(F.broadcast(large), "anchor", "left_anti") if any_large else spans)
+    distinct = distinct_spans(spans)
+    searched = distinct.join(F.broadcast(large), "anchor", "left_anti") if any_large else distinct
     blocks = max(1, size // (BLOCK // 4))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
@@ -264,10 +266,10 @@ def repeated_spans(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4
         flat = [[place for pair in found for place in pair] for found in ranges]
         return pd.DataFrame({"span_key": group["span_key"].to_numpy(), "covered": flat})
 
-    found = (distinct.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
+    found = (searched.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
              .groupBy("block").applyInPandas(search, "span_key long, covered array<long>").where(F.size("covered") > 0))
     if any_large:
-        found = found.unionAll(repeated_windows(distinct_spans(spans.join(F.broadcast(large), "anchor", "left_semi")), length))
+        found = found.unionAll(repeated_windows(distinct.join(F.broadcast(large), "anchor", "left_semi"), length))
     moved = F.transform("covered", lambda place: place + F.col("first"))
     return (spans.select(*KEY, "first", "span_key").join(found, "span_key")
             .groupBy(*KEY).agg(F.flatten(F.collect_list(moved)).alias("ranges")))

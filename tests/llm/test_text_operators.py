@@ -69,6 +69,15 @@ def test_line_shared_in_very_many_surroundings(spark):
     assert got == {11_998: [161, 371], 11_999: [161, 371]}
 
 
+def test_many_copies_do_not_make_an_anchor_large(spark, monkeypatch):
+    """Made-up text in 300 copies is searched once, so its windows need not be counted one by one."""
+    text = random.Random(9).randbytes(300).hex()
+    docs = spark.createDataFrame([(i, text) for i in range(300)], "doc_id long, text string")
+    monkeypatch.setattr(repeats, "repeated_windows", lambda *_: pytest.fail("windows counted one by one"))
+    got = repeats.remove_repeats(docs, most=5000).collect()
+    assert len(got) == 300 and all(list(r.removed) == [0, 600] for r in got)
+
+
 def test_too_large_block_is_an_error():
     with pytest.raises(ValueError, match="symbols in a block"):
         repeats.sorted_suffixes(np.zeros(repeats.BLOCK + 1, dtype=np.uint16), 4)
