@@ -8,7 +8,8 @@ else goes. The strings are found on a Burrows-Wheeler transform:
    have equal anchors, so windows are compared only with those of the same
    anchor, and anchors that occur once (most of them) settle theirs. The
    windows of one anchor are neighbours; together they make a *span* of text.
-   Equal spans are counted and compared once. An anchor with more text than a
+   Spans travel as hashes. One that occurs twice goes as a whole; only where an
+   anchor also has single spans are texts cut and compared, equal spans once. An anchor with more text than a
    block may hold, such as a line common to many documents, is not searched as
    one: its windows are routed again, by a digest of all their bytes, so that
    only equal windows meet and counting them is enough.
@@ -31,8 +32,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from barkeep.llm.jaccard import mixed
 from barkeep.llm.tables import read_table
@@ -170,15 +173,52 @@ def repeated_ranges(spans: list[bytes], copies: np.ndarray, length: int) -> list
     return out
 
 
-KEY = ["doc_id", "text_key"]
+PLACE = "anchor long, span_key long, text_key long, first int, size int"
+SPAN = "block long, anchor long, span_key long, copies long, text_key long, first int, span binary"
+FOUND = "text_key long, ranges array<long>"
 
 
-def distinct_spans(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("span_key").agg(F.first("anchor").alias("anchor"), F.first("span").alias("span"), F.count("*").alias("copies"))
+def span_places(texts: DataFrame, length: int) -> DataFrame:
+    """``anchor``, ``span_key`` (hash of its bytes), ``text_key``, ``first`` byte and ``size`` of every span."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = Anchors(length)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                keys, values = (column.to_pylist() for column in batch.slice(at, 200).columns)
+                found = []
+                for key, value in zip(keys, values, strict=True):
+                    text = value.encode()
+                    anchor, first, windows = finder.spans(text)
+                    last = first + windows + length - 1
+                    digests = map(xxh3_64_intdigest, [text[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)])
+                    found.append((anchor.view(np.int64), np.fromiter(digests, dtype=np.uint64, count=len(first)).view(np.int64),
+                                  np.full(len(first), key), first.astype(np.int32), (last - first).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+                                                 ["anchor", "span_key", "text_key", "first", "size"])
+
+    return texts.select("text_key", "text").mapInArrow(places, PLACE)
+
+
+def compared_places(places: DataFrame) -> DataFrame:
+    """Spans that are repeated as a whole, once per text, and ``searched`` ones, one place each.
+
+    A span with ``copies`` needs no search: all its bytes go. A single one is
+    searched if its anchor has other spans, and these are searched with it.
+    """
+    anchor, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "span_key")
+    in_order = equal.orderBy("text_key", "first")
+    place = F.struct("text_key", "first")
+    counted = places.repartition("anchor").select(
+        "*", F.count("*").over(equal).alias("copies"), F.lag(place).over(in_order).alias("before"))
+    compared = counted.select(
+        "*", (F.min("copies").over(anchor) == 1) & (F.min("span_key").over(anchor) < F.max("span_key").over(anchor)) & F.col("before").isNull())
+    return (compared.toDF(*counted.columns, "searched")
+            .where(F.col("searched") | (F.col("copies") > 1) & ~F.col("before").eqNullSafe(place)).drop("before"))
 
 
-def repeated_windows(distinct: DataFrame, length: int) -> DataFrame:
-    """(``span_key``, ``covered``) as from a block search, by counting equal windows; for anchors of any size."""
+def repeated_windows(spans: DataFrame, length: int) -> DataFrame:
+    """(``text_key``, ``ranges``) as from a block search, by counting equal windows; for anchors of any size."""
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,74 +226,68 @@ def repeated_windows(distinct: DataFrame, length: int) -> DataFrame:
                 some = batch.iloc[begin:begin + 200]
                 n = some["span"].map(len).to_numpy() - length + 1
                 yield pd.DataFrame({
-                    "span_key": np.repeat(some["span_key"].to_numpy(), n), "copies": np.repeat(some["copies"].to_numpy(), n),
-                    "at": np.concatenate([np.arange(k) for k in n]),
+                    "text_key": np.repeat(some["text_key"].to_numpy(), n), "copies": np.repeat(some["copies"].to_numpy(), n),
+                    "at": np.repeat(some["first"].to_numpy(), n) + np.concatenate([np.arange(k) for k in n]),
                     "window": [blake2b(span[i:i + length], digest_size=16).digest() for span, k in zip(some["span"], n, strict=True)
                                for i in range(k)]})
 
     def covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs = [merged_ranges(np.column_stack([at, at + length])).ravel() for at in batch["places"]]
-            yield pd.DataFrame({"span_key": batch["span_key"], "covered": runs})
+            yield pd.DataFrame({"text_key": batch["text_key"], "ranges": runs})
 
-    windows = distinct.select("span_key", "span", "copies").mapInPandas(
-        digests, "span_key long, copies long, at long, window binary")
-    repeated = cut_lineage(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"))
-    places = windows.join(repeated, "window").groupBy("span_key").agg(F.collect_list("at").alias("places"))
-    return places.mapInPandas(covered, "span_key long, covered array<long>")
+    windows = spans.select("text_key", "first", "span", "copies").mapInPandas(
+        digests, "text_key long, copies long, at long, window binary")
+    place = F.struct("text_key", "at")
+    repeated = cut_lineage(windows.groupBy("window").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("copies").alias("copies"))
+                           .where("a < b or copies > 1").select("window"))
+    places = windows.where("copies = 1").join(repeated, "window").groupBy("text_key").agg(F.collect_list("at").alias("places"))
+    return places.mapInPandas(covered, FOUND)
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4) -> DataFrame:
-    """(``doc_id``, ``text_key``, ``ranges``): the covered byte ranges of each text, possibly overlapping.
+    """(``text_key``, ``ranges``): the covered byte ranges of each different text, possibly overlapping.
 
-    ``docs`` has ``doc_id``, ``text_key`` and ``text``. Rows equal in all of
-    them are separate places. Texts without a repeated string have no row.
+    ``docs`` has ``doc_id``, ``text_key`` and ``text``; each row is a separate
+    place. Texts without a repeated string have no row.
     The windows of anchors with more than ``most`` symbols of different text are counted one by one.
     """
     spark = docs.sparkSession
-
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = Anchors(length)
-        for batch in batches:
-            found = [finder.spans(t.encode())[0].view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "anchors": found})
-
-    texts = docs.where(F.octet_length("text") >= length)
-    anchored = cut_lineage(texts.mapInPandas(anchors, "doc_id long, text_key long, anchors array<long>"))
-    listed = anchored.select(*KEY, F.explode("anchors").alias("anchor"))
-    shared = listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    per_text = listed.distinct().join(shared, "anchor").groupBy(*KEY).agg(F.collect_list("anchor").alias("anchors"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = Anchors(length)
-        for batch in batches:
-            for row in batch.itertuples():
-                text = row.text.encode()
-                anchor, first, windows = finder.spans(text)
-                wanted = np.isin(anchor.view(np.int64), row.anchors)
-                first = first[wanted]
-                spans = [text[a:b] for a, b in zip(first, first + windows[wanted] + length - 1, strict=True)]
-                yield pd.DataFrame({"doc_id": pd.array([row.doc_id] * len(first), dtype="Int64"), "text_key": row.text_key,
-                                    "anchor": anchor.view(np.int64)[wanted], "first": first, "span": spans})
-
-    same = texts["doc_id"].eqNullSafe(per_text["doc_id"]) & (texts["text_key"] == per_text["text_key"])
-    candidates = texts.join(per_text, same).select(texts["doc_id"], texts["text_key"], "text", "anchors")
-    target = new_work_dir(spark, "repeat-spans")
-    (candidates.mapInPandas(cut, "doc_id long, text_key long, anchor long, first long, span binary")
-     .withColumn("span_key", F.xxhash64("anchor", "span")).write.option("compression", "zstd").parquet(target))
-    spans = spark.read.parquet(target)
-    different = spans.groupBy("anchor", "span_key").agg(F.first(F.octet_length("span") + 1).alias("size"))  # copies are searched once
-    sizes = cut_lineage(different.groupBy("anchor").agg(F.sum("size").alias("size")))
+    target = new_work_dir(spark, "repeat-places")
+    places = span_places(docs.where(F.octet_length("text") >= length), length)
+    compared_places(places).write.option("compression", "zstd").parquet(target)
+    compared = spark.read.parquet(target)
+    searched = compared.where("searched")
+    sizes = cut_lineage(searched.groupBy("anchor").agg(F.sum(F.col("size") + 1).alias("size")))
     size = sizes.agg(F.sum("size")).first()[0] or 0
     large = sizes.where(F.col("size") > most).select("anchor")
     any_large = not large.isEmpty()
-    distinct = distinct_spans(spans)
-    searched = distinct.join(F.broadcast(large), "anchor", "left_anti") if any_large else distinct
     blocks = max(1, size // (BLOCK // 4))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # of equal texts one is cut
+        for batch in batches:
+            new = [i for i, key in enumerate(batch["text_key"].to_pylist()) if not (key in seen or seen.add(key))]
+            for at in range(0, len(new), 1000):
+                some = batch.take(pa.array(new[at:at + 1000]))
+                texts = [text.encode() for text in some["text"].to_pylist()]
+                *rows, first, size = some["wanted"].flatten().flatten()
+                owner = np.repeat(np.arange(len(texts)), some["wanted"].value_lengths())
+                spans = [texts[i][a:a + n] for i, a, n in zip(owner.tolist(), first.to_pylist(), size.to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows, some["text_key"].take(pa.array(owner)), first, pa.array(spans, pa.binary())],
+                    ["block", "anchor", "span_key", "copies", "text_key", "first", "span"])
+
+    def spans_of(some: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")
+        wanted = some.groupBy("text_key").agg(
+            F.collect_list(F.struct(block, "anchor", "span_key", "copies", "first", "size")).alias("wanted"))
+        # All columns of ``docs`` are kept, so that its rows are shuffled once for this join and the caller's.
+        return docs.join(wanted, "text_key").select("doc_id", "text_key", "text", "wanted").mapInArrow(cut, SPAN)
+
     def search(group: pd.DataFrame) -> pd.DataFrame:
         """Blocks stay below BLOCK symbols: an anchor's spans are kept together, others start a new block."""
-        group = group.sort_values("anchor", kind="stable")
+        group = group.drop_duplicates("span_key").sort_values("anchor", kind="stable")
         sizes = group["span"].map(len).to_numpy() + 1
         last_of_anchor = group["anchor"].to_numpy() != np.append(group["anchor"].to_numpy()[1:], 0)
         ranges, begin, held = [], 0, 0
@@ -263,16 +297,15 @@ def repeated_spans(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4
                 some = group.iloc[begin:i + 1]
                 ranges += repeated_ranges(list(some["span"]), some["copies"].to_numpy(), length)
                 begin, held = i + 1, 0
-        flat = [[place for pair in found for place in pair] for found in ranges]
-        return pd.DataFrame({"span_key": group["span_key"].to_numpy(), "covered": flat})
+        flat = [[place + first for pair in found for place in pair] for found, first in zip(ranges, group["first"], strict=True)]
+        return pd.DataFrame({"text_key": group["text_key"].to_numpy(), "ranges": flat})[group["copies"].to_numpy() == 1]
 
-    found = (searched.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
-             .groupBy("block").applyInPandas(search, "span_key long, covered array<long>").where(F.size("covered") > 0))
+    in_blocks = searched.join(F.broadcast(large), "anchor", "left_anti") if any_large else searched
+    found = spans_of(in_blocks).groupBy("block").applyInPandas(search, FOUND).where(F.size("ranges") > 0)
     if any_large:
-        found = found.unionAll(repeated_windows(distinct.join(F.broadcast(large), "anchor", "left_semi"), length))
-    moved = F.transform("covered", lambda place: place + F.col("first"))
-    return (spans.select(*KEY, "first", "span_key").join(found, "span_key")
-            .groupBy(*KEY).agg(F.flatten(F.collect_list(moved)).alias("ranges")))
+        found = found.unionAll(repeated_windows(spans_of(searched.join(F.broadcast(large), "anchor", "left_semi")), length))
+    whole = compared.where("copies > 1").select("text_key", F.array("first", F.col("first") + F.col("size")).cast("array<long>").alias("ranges"))
+    return whole.unionAll(found).groupBy("text_key").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
 
 def merged_ranges(flat: np.ndarray) -> np.ndarray:
@@ -294,7 +327,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     plain = plain.withColumn("text_key", F.xxhash64("text"))
-    ranges = repeated_spans(plain, length, most=most).select(F.col("doc_id").alias("at_id"), F.col("text_key").alias("at_key"), "ranges")
+    ranges = repeated_spans(plain, length, most=most)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -308,8 +341,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, *, most: int = BLOCK // 4
                 sizes.append(len(data))
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_bytes": sizes, "removed": removed, "kept": kept})
 
-    same = F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("text_key") == F.col("at_key"))
-    return plain.join(ranges, same, "left").select("doc_id", "text", "ranges").mapInPandas(
+    return plain.join(ranges, "text_key", "left").select("doc_id", "text", "ranges").mapInPandas(
         cut, "doc_id long, n_bytes long, removed array<long>, kept binary")
 
 

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barkeep.llm import chunks, decontaminate, jaccard, mixing, packing, quality, repeats, suffix_tree, toxicity, vectors
+from barkeep.session import checkpoint_root
 
 DOCS = "doc_id long, text string, source string, n int, items string, words string, row int"
 
@@ -78,6 +80,18 @@ def test_many_copies_do_not_make_an_anchor_large(spark, monkeypatch):
     assert len(got) == 300 and all(list(r.removed) == [0, 600] for r in got)
 
 
+def test_repeated_spans_travel_as_hashes(spark):
+    """Made-up texts in two copies each: what is written on the way stays well below the texts themselves."""
+    rng = random.Random(12)
+    texts = [rng.randbytes(5000).hex() for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string")
+    work = Path(checkpoint_root(spark).removeprefix("file:"), "barkeep-work")
+    written = lambda: sum(f.stat().st_size for f in work.glob("repeat-*/*.parquet"))
+    before = written()
+    assert repeats.remove_repeats(docs).where("size(removed) = 2 and removed[1] = 10000").count() == 200
+    assert written() - before < 2 * 10_000 * 100 / 4
+
+
 def test_too_large_block_is_an_error():
     with pytest.raises(ValueError, match="symbols in a block"):
         repeats.sorted_suffixes(np.zeros(repeats.BLOCK + 1, dtype=np.uint16), 4)
