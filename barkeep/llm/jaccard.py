@@ -2,13 +2,13 @@
 
 Equal shingle sets are one set from the start. For the others:
 
-1. **Routing.** Two sets that reach the similarity share one of their rarest
-   shingles, since a set has few that its partner lacks. How common a shingle is
-   gets counted by a shuffle, exactly and at any size of the corpus, but only for
-   those with the smallest hashes, a fixed part of all; the others come after
-   them in the order. A shingle of a single set has no partner and is left out,
-   so most documents leave here, also those that only share a passage. Sets that
-   meet on a rare shingle are put in the same block: every link lies in a block.
+1. **Routing.** The range of hashes is cut into bands. Sets that reach the
+   similarity differ in few shingles, so they are equal in most bands. Each set
+   is looked up by its fullest bands, as many as its partners can differ in and
+   one more, which leaves every linked pair one in common (a prefix filter).
+   An equal band means several equal shingles from all over the text: documents
+   that only share a passage or common phrases don't meet, at any size of the
+   corpus. Sets that meet are put in the same block: every link lies in a block.
 2. **T-occurrence search** inside a block. To reach the similarity, a partner
    has to occur in at least T of a set's inverted lists. The longest T-1 lists
    are set aside. The short ones are merged, which gives the candidates, and
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -38,8 +38,8 @@ from barkeep.operators.components import connected_components
 from barkeep.session import new_work_dir
 
 BLOCK_SHINGLES = 3_000_000
-#: Counted part of the shingles, as a multiple of the part that a linked set may lack.
-COUNTED = 2
+#: Bands for each shingle that linked sets may differ in, and the ratio between the numbers of bands in use.
+SPARE_BANDS, BAND_STEP = 1.25, 1.5
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -67,21 +67,40 @@ class Threshold:
 
     def __init__(self, share: Fraction):
         self.share = share
-        self.counted = np.uint64(int(min(1, COUNTED * (1 - share)) * (2**64 - 1)))
 
     def overlap(self, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
         """Least number of common shingles of sets with ``a`` and ``b`` shingles."""
         p, q = self.share.numerator, self.share.denominator
         return -(-p * (a + b) // (p + q))
 
-    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        """Shingles to look for partners by, and how many of the most common of them can be spared.
+    def difference(self, total: int) -> int:
+        """Most shingles that only one of two linked sets has, if they have ``total`` shingles, common ones twice."""
+        p, q = self.share.numerator, self.share.denominator
+        return total * (q - p) // (q + p)
+
+    def step(self, larger: int) -> int:
+        """Which number of bands serves pairs whose larger set has ``larger`` shingles."""
+        return ceil(log(SPARE_BANDS * self.difference(2 * larger) + 1, BAND_STEP))
 
-        Of the rest, every linked set has one among its own. ``shingles`` are sorted.
+    def keys(self, shingles: np.ndarray) -> np.ndarray:
+        """Hashes of the bands to look for partners by; linked sets that are not equal have one in common.
+
+        ``shingles`` are sorted.
         """
-        needed = len(shingles) - ceil(self.share * len(shingles)) + 1
-        taken = max(needed, int(np.searchsorted(shingles, self.counted)))
-        return shingles[:taken], taken - needed
+        size = len(shingles)
+        largest = int(size / self.share)
+        most = self.difference(size + largest)
+        if not most:
+            return shingles[:0]
+        sums = np.append(np.uint64(0), np.cumsum(mixed(shingles)))
+        found = []
+        for step in range(self.step(size), self.step(largest) + 1):
+            n = ceil(BAND_STEP**step) + 1
+            starts = np.searchsorted(shingles, np.arange(n, dtype=np.uint64) * np.uint64(2**64 // n))
+            ends = np.append(starts[1:], size)
+            hashed = mixed(sums[ends] - sums[starts] + mixed(np.arange(n, dtype=np.uint64) + np.uint64(n << 32)))
+            found.append(hashed[np.lexsort((hashed, starts - ends))[:most + 1]])
+        return np.concatenate(found)
 
 
 def search_links(ids: np.ndarray, sets: list[np.ndarray], threshold: Threshold, chunk: np.ndarray | None = None) -> list[tuple]:
@@ -189,7 +208,7 @@ def _described(rows: DataFrame, words: int) -> DataFrame:
 
 
 def _meetings(rows: DataFrame, threshold: Threshold, words: int) -> DataFrame:
-    """(``set_id``, ``hub``): sets that share one of their rarest shingles, each with the smallest of them."""
+    """(``set_id``, ``hub``): sets that share one of their fullest bands, each with the smallest of them."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies are looked up once
@@ -197,19 +216,13 @@ def _meetings(rows: DataFrame, threshold: Threshold, words: int) -> DataFrame:
             new = {i: s for i, s in zip(_set_ids(sets).to_pylist(), sets) if len(s) and i not in seen}
             seen.update(new)
             if new:
-                keys, spare = zip(*map(threshold.keys, new.values()))
-                sizes = [len(k) for k in keys]
+                keys = [threshold.keys(s) for s in new.values()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array([*new], dtype=np.int64), sizes)),
-                     pa.array(np.repeat(np.array(spare, dtype=np.int32), sizes))], ["key", "set_id", "spare"])
-
-    sets = Window.partitionBy("key")
-    keyed = rows.mapInArrow(look_up, "key long, set_id long, spare int").select(
-        "*", F.count("*").over(sets).alias("n"), F.min("set_id").over(sets).alias("least"), F.max("set_id").over(sets).alias("most"))
-    commonest = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.desc("n"), "key"))
-    rarest = keyed.where("least < most").withColumn("place", commonest).where("place > spare").select("set_id", "key")
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array([*new], dtype=np.int64), [len(k) for k in keys]))],
+                    ["key", "set_id"])
+
     hub = F.min("set_id").over(Window.partitionBy("key").orderBy("set_id"))  # one exchange finds and hands out the smallest id
-    return rarest.withColumn("hub", hub).where("hub < set_id").select("set_id", "hub")
+    return rows.mapInArrow(look_up, "key long, set_id long").withColumn("hub", hub).where("hub < set_id").select("set_id", "hub")
 
 
 def _block_links(rows: DataFrame, first: DataFrame, blocks: DataFrame, threshold: Threshold, words: int) -> DataFrame:

@@ -223,16 +223,31 @@ def test_linked_small_sets_are_routed_together(share):
     rng = np.random.default_rng(1)
     threshold = jaccard.Threshold(share)
 
-    def rarest(shingles):
-        keys, spare = threshold.keys(shingles)
-        commonness = keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(61)  # made up, with many ties
-        return keys[np.lexsort((keys, commonness))[:len(keys) - spare]]
-
     for size in range(int(1 / (1 - share)), 60):
         for _ in range(300):
             larger = np.unique(rng.integers(1, 1 << 64, size, dtype=np.uint64))
             smaller = np.delete(larger, rng.integers(len(larger)))
-            assert len(np.intersect1d(rarest(larger), rarest(smaller)))
+            assert len(np.intersect1d(threshold.keys(larger), threshold.keys(smaller)))
+
+
+@pytest.mark.parametrize("share", [Fraction(4, 5), Fraction(9, 10)])
+def test_sets_at_the_very_similarity_are_routed_together(share):
+    """Random made-up hashes; each pair differs in as many as it may, on both sides."""
+    rng = np.random.default_rng(2)
+    threshold = jaccard.Threshold(share)
+    for _ in range(3000):
+        union = rng.permutation(np.unique(rng.integers(1, 1 << 64, int(rng.integers(10, 800)), dtype=np.uint64)))
+        lacking = len(union) - -(-share.numerator * len(union) // share.denominator)
+        cut = rng.integers(lacking + 1)
+        one, other = np.sort(union[cut:]), np.sort(np.delete(union, np.s_[cut:lacking]))
+        assert not lacking or len(np.intersect1d(threshold.keys(one), threshold.keys(other)))
+
+
+def test_half_equal_texts_hardly_meet(spark):
+    """Made-up texts in a ring, each half equal to the next one: a few meet by chance, but they form no block."""
+    half = [" ".join(f"w{i}x{k}" for k in range(100)) for i in range(60)]
+    docs = spark.createDataFrame([(i, f"{half[i - 1]} {half[i]}") for i in range(60)], "doc_id long, text string")
+    assert jaccard._meetings(docs, jaccard.Threshold(Fraction(9, 10)), 3).count() <= 3
 
 
 def test_only_near_copies_are_compared(spark):
